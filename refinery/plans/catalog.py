@@ -156,3 +156,69 @@ class Tables:
     def gold(self, how: str = "inner") -> DataFrame:
         return to_gold(self.silver_titles(), self.silver_ratings(), how)
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the same tables, registered as views under
+# their raw names. Tests compare the DataFrame jobs with it.
+
+
+def _sql_text(c: str) -> str:
+    return f"CASE WHEN {c} = chr(92) || 'N' THEN NULL ELSE {c} END"
+
+
+def _sql_int(c: str) -> str:
+    t = f"trim({c})"
+    return (
+        f"CASE WHEN {c} = chr(92) || 'N' THEN NULL "
+        f"WHEN regexp_full_match({t}, '[+-]?[.][0-9]*') THEN 0 "
+        f"ELSE TRY_CAST(NULLIF(regexp_extract({t}, '^([+-]?[0-9]+)([.][0-9]*)?$', 1), '') AS INTEGER) END"
+    )
+
+
+def _sql_double(c: str) -> str:
+    t = f"trim({c})"
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST({t} AS DOUBLE) END"
+
+
+SQL_TYPED = {"string": _sql_text, "int": _sql_int, "double": _sql_double}
+
+# Typed title rows, before de-duplication.
+CLEANED_TITLES_SQL = "SELECT " + ", ".join(
+    f"{SQL_TYPED[t](c)} AS {c}" for c, t in TITLE_TYPES.items()
+) + " FROM title_basics"
+
+# Silver titles: typed, exact repeats removed, nine positional genre columns.
+SILVER_TITLES_SQL = (
+    "SELECT tconst, titleType, primaryTitle, originalTitle, isAdult, startYear, endYear, runtimeMinutes, "
+    + ", ".join(f"string_split(genres, ',')[{i}] AS genre_{i}" for i in range(1, 10))
+    + f" FROM (SELECT DISTINCT * FROM ({CLEANED_TITLES_SQL}))"
+)
+
+# Typed rating rows, before de-duplication.
+CLEANED_RATINGS_SQL = "SELECT " + ", ".join(
+    f"{SQL_TYPED[t](c)} AS {c}" for c, t in RATING_TYPES.items()
+) + " FROM title_ratings"
+
+# Silver ratings: typed, exact repeats removed.
+SILVER_RATINGS_SQL = f"SELECT DISTINCT * FROM ({CLEANED_RATINGS_SQL})"
+
+# Gold: inner join of silver titles and silver ratings on the exact key.
+GOLD_SQL = (
+    f"SELECT t.*, r.averageRating, r.numVotes FROM ({SILVER_TITLES_SQL}) t "
+    f"JOIN ({SILVER_RATINGS_SQL}) r ON t.tconst = r.tconst"
+)
+
+# Gold keeping unrated titles.
+LEFT_GOLD_SQL = (
+    f"SELECT t.*, r.averageRating, r.numVotes FROM ({SILVER_TITLES_SQL}) t "
+    f"LEFT JOIN ({SILVER_RATINGS_SQL}) r ON t.tconst = r.tconst"
+)
+
+
+def with_tables(body: str) -> str:
+    """Prefix ``body`` with the silver and gold CTEs it may name."""
+    return (
+        f"WITH silver_titles AS ({SILVER_TITLES_SQL}), silver_ratings AS ({SILVER_RATINGS_SQL}), "
+        f"gold AS ({GOLD_SQL}) {body}"
+    )

@@ -18,7 +18,7 @@ from refinery.operators.stats import (
     histogram,
     value_counts,
 )
-from refinery.plans.catalog import GOLD_NUMERIC, KEY, Tables, to_gold
+from refinery.plans.catalog import GOLD_NUMERIC, KEY, LEFT_GOLD_SQL, Tables, to_gold, with_tables
 
 YEAR_COLUMNS = ["startYear", "endYear"]
 
@@ -156,3 +156,138 @@ def approx_votes_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based vote quantiles; rank error at most n/10000, inside 0.1% of n."""
     q = approx_quantiles_long(Tables(spark, root).silver_ratings(), ["numVotes"], [0.5, 0.9, 0.99, 0.999], accuracy=10000)
     return q.select("p", "n", "estimate")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables, for tests.
+
+GOLD_SQL_REF = with_tables("SELECT * FROM gold")
+TITLES_LEFT_JOIN_RATINGS_SQL = LEFT_GOLD_SQL
+
+UNRATED_TITLES_SQL = with_tables(
+    "SELECT tconst, titleType, primaryTitle, startYear FROM silver_titles t "
+    "WHERE tconst IS NULL OR NOT EXISTS (SELECT 1 FROM silver_ratings r WHERE r.tconst = t.tconst)"
+)
+
+ORPHAN_RATINGS_SQL = with_tables(
+    "SELECT * FROM silver_ratings r "
+    "WHERE tconst IS NULL OR NOT EXISTS (SELECT 1 FROM silver_titles t WHERE t.tconst = r.tconst)"
+)
+
+NEAR_MISS_KEYS_SQL = with_tables(
+    "SELECT DISTINCT t.tconst AS title_key, r.tconst AS rating_key FROM "
+    "(SELECT DISTINCT tconst FROM silver_titles WHERE tconst IS NOT NULL) t JOIN "
+    "(SELECT DISTINCT tconst FROM silver_ratings WHERE tconst IS NOT NULL) r "
+    "ON lower(trim(t.tconst)) = lower(trim(r.tconst)) AND t.tconst <> r.tconst"
+)
+
+JOIN_ROW_AUDIT_SQL = with_tables(
+    "SELECT (SELECT count(*) FROM silver_titles) AS left_rows, (SELECT count(*) FROM gold) AS joined_rows"
+)
+
+
+def _corr_cell(a: str, b: str) -> str:
+    n = f"regr_count({b}, {a})"
+    sxx, syy, sxy = f"regr_sxx({b}, {a})", f"regr_syy({b}, {a})", f"regr_sxy({b}, {a})"
+    r = "1.0" if a == b else f"{sxy} / sqrt({sxx} * {syy})"
+    return (
+        f"SELECT '{a}' AS column_a, '{b}' AS column_b, "
+        f"CASE WHEN {n} >= 2 AND {sxx} > 0 AND {syy} > 0 THEN {r} END AS r, CAST({n} AS BIGINT) AS n FROM g"
+    )
+
+
+GOLD_CORRELATION_MATRIX_SQL = with_tables(
+    "SELECT * FROM (WITH g AS (SELECT "
+    + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in GOLD_NUMERIC)
+    + " FROM gold) "
+    + " UNION ALL ".join(_corr_cell(a, b) for a in GOLD_NUMERIC for b in GOLD_NUMERIC)
+    + ")"
+)
+
+CORRELATION_BY_TITLE_TYPE_SQL = with_tables(
+    "SELECT titleType, CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0 "
+    "THEN regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END AS r, CAST(regr_count(y, x) AS BIGINT) AS n "
+    "FROM (SELECT titleType, CAST(averageRating AS DOUBLE) AS x, CAST(numVotes AS DOUBLE) AS y FROM gold) GROUP BY titleType"
+)
+
+
+def _rating_summary_sql(by: str) -> str:
+    return with_tables(
+        f"SELECT {by}, count(*) AS titles, avg(averageRating) AS mean_rating, "
+        f"CAST(sum(CAST(numVotes AS BIGINT)) AS BIGINT) AS total_votes FROM gold GROUP BY {by}"
+    )
+
+
+RATING_BY_FIRST_GENRE_SQL = _rating_summary_sql("genre_1")
+RATING_BY_TITLE_TYPE_SQL = _rating_summary_sql("titleType")
+YEAR_RATING_TREND_SQL = _rating_summary_sql("startYear")
+
+TOP_VOTED_TITLES_SQL = with_tables(
+    "SELECT CAST(row_number() OVER (ORDER BY numVotes DESC, tconst) AS INTEGER) AS rank, tconst, numVotes FROM "
+    "(SELECT tconst, max(numVotes) AS numVotes FROM gold WHERE tconst IS NOT NULL AND numVotes IS NOT NULL GROUP BY tconst) "
+    "ORDER BY rank LIMIT 100"
+)
+
+
+def _histogram_sql(source: str, column: str) -> str:
+    return with_tables(
+        f"SELECT * FROM (WITH v AS (SELECT CAST({column} AS DOUBLE) AS x FROM {source} "
+        f"WHERE {column} IS NOT NULL AND NOT isnan(CAST({column} AS DOUBLE))), "
+        "s AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo, "
+        "CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi, count(*) AS n FROM v), "
+        "e AS (SELECT CAST(i AS INTEGER) AS bin, i * ((hi - lo) / 20) + lo AS bin_start, "
+        "(i + 1) * ((hi - lo) / 20) + lo AS bin_end FROM s, range(20) t(i) WHERE n > 0) "
+        "SELECT bin, bin_start, bin_end, (SELECT count(*) FROM v WHERE x >= e.bin_start AND (e.bin = 19 OR x < e.bin_end)) AS n "
+        "FROM e)"
+    )
+
+
+RATING_HISTOGRAM_SQL = _histogram_sql("silver_ratings", "averageRating")
+RUNTIME_HISTOGRAM_SQL = _histogram_sql("silver_titles", "runtimeMinutes")
+
+RATING_DENSITY_SQL = with_tables(
+    "SELECT * FROM (WITH v AS (SELECT averageRating AS x FROM silver_ratings WHERE averageRating IS NOT NULL), "
+    "s AS (SELECT count(*) AS n, stddev_samp(x) AS sd, min(x) AS lo, max(x) AS hi FROM v), "
+    "g AS (SELECT CAST(k AS INTEGER) AS point, lo + k * (hi - lo) / 199 AS gx, n, sd * pow(n, -0.2) AS h, lo, hi "
+    "FROM s, range(200) t(k) WHERE n >= 2 AND sd > 0) "
+    "SELECT point, gx AS x, sum(exp(-0.5 * pow((gx - v.x) / h, 2))) / (n * h * sqrt(2 * pi())) AS density, "
+    "sum(exp(-0.5 * pow((gx - v.x) / h, 2))) / (n * h * sqrt(2 * pi())) * n * (hi - lo) / 20 AS scaled_count "
+    "FROM g, v GROUP BY point, gx, n, h, lo, hi)"
+)
+
+
+def _box_sql(value_sql: str, keys: str) -> str:
+    return (
+        f"SELECT * FROM (WITH v AS ({value_sql}), "
+        f"q AS (SELECT {keys}, count(*) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median, "
+        f"quantile_cont(value, 0.75) AS q3 FROM v GROUP BY {keys}), "
+        "f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo_fence, q3 + 1.5 * (q3 - q1) AS hi_fence FROM q) "
+        f"SELECT f.{keys.replace(', ', ', f.')}, n, q1, median, q3, "
+        f"least((SELECT min(value) FROM v WHERE {_match(keys)} AND value >= f.lo_fence), q1) AS whisker_low, "
+        f"greatest((SELECT max(value) FROM v WHERE {_match(keys)} AND value <= f.hi_fence), q3) AS whisker_high FROM f)"
+    )
+
+
+def _match(keys: str) -> str:
+    return " AND ".join(f"v.{k} IS NOT DISTINCT FROM f.{k}" for k in keys.split(", "))
+
+
+_YEAR_VALUES_SQL = (
+    "SELECT 'startYear' AS column_name, CAST(startYear AS DOUBLE) AS value FROM silver_titles WHERE startYear IS NOT NULL "
+    "UNION ALL SELECT 'endYear', CAST(endYear AS DOUBLE) FROM silver_titles WHERE endYear IS NOT NULL"
+)
+
+YEAR_BOX_SUMMARY_SQL = with_tables(_box_sql(_YEAR_VALUES_SQL, "column_name"))
+
+YEAR_BOX_OUTLIERS_SQL = with_tables(
+    f"SELECT v.column_name, CAST(v.value AS INTEGER) AS value, count(*) AS n FROM ({_YEAR_VALUES_SQL}) v "
+    f"JOIN ({_box_sql(_YEAR_VALUES_SQL, 'column_name')}) b ON v.column_name = b.column_name "
+    "WHERE v.value < b.whisker_low OR v.value > b.whisker_high GROUP BY 1, 2"
+)
+
+RUNTIME_BOX_BY_TYPE_SQL = with_tables(
+    _box_sql(
+        "SELECT titleType, CAST(runtimeMinutes AS DOUBLE) AS value FROM silver_titles WHERE runtimeMinutes IS NOT NULL",
+        "titleType",
+    )
+)

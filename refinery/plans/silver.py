@@ -40,8 +40,12 @@ from refinery.plans.catalog import (
     RATING_TYPES,
     TITLE_TYPES,
     Tables,
+    CLEANED_RATINGS_SQL,
+    CLEANED_TITLES_SQL,
+    SQL_TYPED,
     clean_ratings,
     clean_titles,
+    with_tables,
 )
 from refinery.plans.workspace import fresh_folder
 from refinery.sources.files import read_parquet, write_parquet
@@ -356,3 +360,182 @@ def invalid_numeric_values(spark: SparkSession, root: str) -> DataFrame:
         )
         parts.append(rows.select(F.lit(name).alias("table_name"), "column_name", "tconst", "raw_value"))
     return parts[0].unionByName(parts[1])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables, for tests.
+
+_TITLE_COLS = list(TITLE_TYPES)
+_SILVER_COLS = [c for c in TITLE_TYPES if c != GENRES] + [f"genre_{i}" for i in range(1, 10)]
+_GENRE_LIST = "list_distinct(list_filter([" + ", ".join(f"genre_{i}" for i in range(1, 10)) + "], lambda x: x IS NOT NULL))"
+
+SILVER_TITLES_SQL_REF = with_tables("SELECT * FROM silver_titles")
+SILVER_RATINGS_SQL_REF = with_tables("SELECT * FROM silver_ratings")
+
+WIDEN_GENRES_FIXED_WIDTH_SQL = with_tables(
+    "SELECT tconst, titleType, primaryTitle, originalTitle, isAdult, startYear, endYear, runtimeMinutes, "
+    "genre_1, genre_2, genre_3 FROM silver_titles"
+)
+
+NULL_COUNTS_BRONZE_TITLES_SQL = "SELECT " + ", ".join(
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS {c}" for c in _TITLE_COLS
+) + " FROM title_basics"
+
+NULL_COUNTS_CLEANED_TITLES_SQL = "SELECT " + ", ".join(
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS {c}" for c in _TITLE_COLS
+) + f" FROM ({CLEANED_TITLES_SQL})"
+
+NULL_COUNTS_RATINGS_SQL = "SELECT " + ", ".join(
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS {c}" for c in RATING_TYPES
+) + " FROM title_ratings"
+
+NULL_COUNTS_SILVER_TITLES_SQL = with_tables(
+    " UNION ALL ".join(
+        f"SELECT {i + 1} AS position, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count "
+        "FROM silver_titles"
+        for i, c in enumerate(_SILVER_COLS)
+    )
+)
+
+_NUMBER_SQL = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _describe_text_sql(c: str, source: str) -> str:
+    num = f"CASE WHEN regexp_full_match(trim({c}), {_NUMBER_SQL}) THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+    return (
+        f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS n, avg({num}) AS mean, stddev_samp({num}) AS stddev, "
+        f"min({c}) AS min, max({c}) AS max FROM {source}"
+    )
+
+
+def _describe_number_sql(c: str, source: str, as_text: str) -> str:
+    return (
+        f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS n, avg({c}) AS mean, stddev_samp({c}) AS stddev, "
+        f"CAST(min({c}) AS {as_text}) AS min, CAST(max({c}) AS {as_text}) AS max FROM {source}"
+    )
+
+
+DESCRIBE_BRONZE_TITLES_SQL = " UNION ALL ".join(_describe_text_sql(c, "title_basics") for c in _TITLE_COLS)
+
+DESCRIBE_SILVER_TITLES_SQL = with_tables(
+    " UNION ALL ".join(
+        _describe_number_sql(c, "silver_titles", "VARCHAR") if TITLE_TYPES.get(c) == "int" else _describe_text_sql(c, "silver_titles")
+        for c in _SILVER_COLS
+    )
+)
+
+DESCRIBE_SILVER_RATINGS_SQL = with_tables(
+    " UNION ALL ".join(
+        [
+            _describe_text_sql("tconst", "silver_ratings"),
+            _describe_number_sql("averageRating", "silver_ratings", "VARCHAR"),
+            _describe_number_sql("numVotes", "silver_ratings", "VARCHAR"),
+        ]
+    )
+)
+
+MAX_GENRE_LIST_LENGTH_SQL = (
+    f"SELECT CAST(coalesce(max(len(string_split(genres, ','))), 0) AS INTEGER) AS max_tokens FROM ({CLEANED_TITLES_SQL})"
+)
+
+DUPLICATE_AUDIT_SQL = (
+    f"WITH c AS (SELECT 'titles' AS table_name, (SELECT count(*) FROM ({CLEANED_TITLES_SQL})) AS rows_before, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM ({CLEANED_TITLES_SQL}))) AS rows_after "
+    f"UNION ALL SELECT 'ratings', (SELECT count(*) FROM ({CLEANED_RATINGS_SQL})), "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM ({CLEANED_RATINGS_SQL})))) "
+    "SELECT table_name, rows_before, rows_after, rows_after < rows_before AS has_duplicates FROM c"
+)
+
+KEY_UNIQUENESS_SQL = (
+    "SELECT 'title_basics' AS table_name, count(DISTINCT tconst) AS distinct_keys, count(*) AS total_rows, "
+    "count(DISTINCT tconst) = count(*) AS is_unique FROM title_basics UNION ALL "
+    "SELECT 'title_ratings', count(DISTINCT tconst), count(*), count(DISTINCT tconst) = count(*) FROM title_ratings"
+)
+
+LAYER_ROW_COUNTS_SQL = with_tables(
+    "SELECT 'bronze_titles' AS table_name, count(*) AS row_count FROM title_basics UNION ALL "
+    "SELECT 'bronze_ratings', count(*) FROM title_ratings UNION ALL "
+    "SELECT 'silver_titles', count(*) FROM silver_titles UNION ALL "
+    "SELECT 'silver_ratings', count(*) FROM silver_ratings UNION ALL SELECT 'gold', count(*) FROM gold"
+)
+
+PREVIEW_SILVER_TITLES_SQL = with_tables(
+    "SELECT CAST(row_number() OVER (ORDER BY "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in _SILVER_COLS)
+    + ") AS INTEGER) AS rank, * FROM silver_titles ORDER BY rank LIMIT 20"
+)
+
+COUNT_BY_FIRST_GENRE_SQL = with_tables(
+    "SELECT genre_1, count(*) AS count FROM silver_titles GROUP BY genre_1 ORDER BY count DESC, genre_1 ASC NULLS LAST"
+)
+
+COUNT_BY_TITLE_TYPE_SQL = with_tables(
+    "SELECT titleType, count(*) AS count FROM silver_titles GROUP BY titleType ORDER BY count DESC, titleType ASC NULLS LAST"
+)
+
+CONFLICTING_TITLE_VERSIONS_SQL = with_tables(
+    "SELECT tconst, count(*) AS versions FROM silver_titles WHERE tconst IS NOT NULL GROUP BY tconst HAVING count(*) > 1"
+)
+
+GENRE_EXPLODED_COUNTS_SQL = with_tables(
+    f"SELECT genre, count(*) AS titles FROM (SELECT unnest({_GENRE_LIST}) AS genre FROM silver_titles) GROUP BY genre"
+)
+
+GENRE_PAIR_COUNTS_SQL = with_tables(
+    f"SELECT * FROM (WITH g AS (SELECT rid, unnest(gl) AS genre FROM "
+    f"(SELECT row_number() OVER () AS rid, {_GENRE_LIST} AS gl FROM silver_titles)) "
+    "SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS titles FROM g a JOIN g b "
+    "ON a.rid = b.rid AND a.genre < b.genre GROUP BY 1, 2)"
+)
+
+TITLE_GENRE_PAIRS_SQL = with_tables(
+    " UNION ALL ".join(
+        f"SELECT tconst, {i} AS position, genre_{i} AS genre FROM silver_titles WHERE genre_{i} IS NOT NULL" for i in range(1, 10)
+    )
+)
+
+TITLES_PER_START_YEAR_SQL = with_tables("SELECT startYear, count(*) AS titles FROM silver_titles GROUP BY startYear")
+
+DECADE_BY_TYPE_COUNTS_SQL = with_tables(
+    "SELECT CAST(floor(startYear / 10) * 10 AS INTEGER) AS decade, titleType, count(*) AS titles "
+    "FROM silver_titles WHERE startYear IS NOT NULL GROUP BY 1, 2"
+)
+
+SERIES_RUN_LENGTH_SQL = with_tables(
+    "SELECT CAST(endYear - startYear AS INTEGER) AS run_years, count(*) AS titles FROM silver_titles "
+    "WHERE titleType IN ('tvSeries', 'tvMiniSeries') AND startYear IS NOT NULL AND endYear IS NOT NULL GROUP BY 1"
+)
+
+ORIGINAL_TITLE_DIFFERS_SHARE_SQL = with_tables(
+    "SELECT titleType, count(*) AS titles, count(*) FILTER (WHERE primaryTitle <> originalTitle) AS differing, "
+    "differing / titles AS share FROM silver_titles GROUP BY titleType"
+)
+
+TOP_REPEATED_KEYS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY rows DESC, tconst) AS INTEGER) AS rank, tconst, rows, "
+    "rows / (SELECT count(*) FROM title_basics) AS share FROM "
+    "(SELECT tconst, count(*) AS rows FROM title_basics WHERE tconst IS NOT NULL GROUP BY tconst) "
+    "ORDER BY rank LIMIT 10"
+)
+
+CATEGORY_VARIANTS_SQL = (
+    "WITH v AS (SELECT 'titleType' AS column_name, titleType AS raw_value FROM title_basics UNION ALL "
+    "SELECT 'genres', genres FROM title_basics), "
+    "c AS (SELECT column_name, raw_value, lower(trim(raw_value)) AS folded, count(*) AS rows FROM v "
+    "WHERE raw_value IS NOT NULL AND raw_value <> chr(92) || 'N' GROUP BY 1, 2) "
+    "SELECT column_name, folded, raw_value, rows FROM c WHERE (column_name, folded) IN "
+    "(SELECT column_name, folded FROM c GROUP BY 1, 2 HAVING count(*) > 1)"
+)
+
+INVALID_NUMERIC_VALUES_SQL = " UNION ALL ".join(
+    [
+        f"SELECT 'title_basics' AS table_name, '{c}' AS column_name, tconst, {c} AS raw_value FROM title_basics "
+        f"WHERE {c} IS NOT NULL AND {c} <> chr(92) || 'N' AND ({SQL_TYPED['int'](c)}) IS NULL"
+        for c in ("isAdult", "startYear", "endYear", "runtimeMinutes")
+    ]
+    + [
+        f"SELECT 'title_ratings', '{c}', tconst, {c} FROM title_ratings "
+        f"WHERE {c} IS NOT NULL AND {c} <> chr(92) || 'N' AND ({SQL_TYPED[t](c)}) IS NULL"
+        for c, t in (("averageRating", "double"), ("numVotes", "int"))
+    ]
+)
