@@ -11,6 +11,7 @@ from refinery.functions.values import (
     literal_pattern,
     missing_to_null,
     number_value,
+    only_chars,
     parse_decimal,
     parse_integral,
     split_list,
@@ -28,6 +29,7 @@ __all__ = [
     "literal_pattern",
     "missing_to_null",
     "number_value",
+    "only_chars",
     "parse_decimal",
     "parse_integral",
     "split_list",

@@ -39,28 +39,41 @@ def missing_to_null(c: Column | str, marker: str = MISSING) -> Column:
     return F.when(c.cast("string") == F.lit(marker), F.lit(None)).otherwise(c)
 
 
+def only_chars(t: Column, chars: str) -> Column:
+    """True when ``t`` holds no character outside ``chars`` (no regex needed)."""
+    return F.translate(t, chars, "") == ""
+
+
 def parse_integral(c: Column | str, target: str = "int") -> Column:
     """Integer parse with truncation toward zero, as Spark's non-ANSI cast does.
 
     The text is trimmed of spaces. ``12.7`` gives 12, ``-3.9`` gives -3, ``.5`` and
     ``5.`` give 0 and 5, ``+30`` gives 30. Anything else (``1e3``, ``1,200``,
     ``n/a``) and values beyond the target's range give NULL.
+
+    Plain signed digits take a cast; only text with a point is matched
+    against the legacy patterns, so the common case runs no regular
+    expression.
     """
     t = F.trim(as_column(c).cast("string"))
     whole = F.regexp_extract(t, INTEGER_TEXT, 1)
-    return F.when(t.rlike(BARE_FRACTION_TEXT), F.lit(0).cast(target)).otherwise(
+    legacy = F.when(t.rlike(BARE_FRACTION_TEXT), F.lit(0).cast(target)).otherwise(
         F.when(whole != "", whole.try_cast(target))
     )
+    fast = F.when(only_chars(t, "0123456789+-"), t.try_cast(target))
+    return F.coalesce(fast, F.when(t.contains("."), legacy))
 
 
 def parse_decimal(c: Column | str, target: str = "double") -> Column:
     """Decimal parse: optional sign, digits, optional fraction, or a bare fraction.
 
     The text is trimmed of spaces. ``7,5``, ``NaN``, ``3e4`` and ``\\N`` give NULL;
-    out-of-range values such as ``10.01`` are kept.
+    out-of-range values such as ``10.01`` are kept. Among texts made only of
+    digits, signs and points, the number parser accepts exactly those of
+    this form, so a character check stands in for a pattern match.
     """
     t = F.trim(as_column(c).cast("string"))
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(target))
+    return F.when(only_chars(t, "0123456789.+-") & (t != ""), t.try_cast(target))
 
 
 def number_value(c: Column | str) -> Column:
@@ -68,7 +81,7 @@ def number_value(c: Column | str) -> Column:
     sign, fraction and exponent; NULL for anything else. Used for summary
     statistics of text columns."""
     t = F.trim(as_column(c).cast("string"))
-    return F.when(t.rlike(NUMBER_TEXT), t.try_cast("double"))
+    return F.when(only_chars(t, "0123456789.+-eE") & (t != ""), t.try_cast("double"))
 
 
 def typed(c: Column | str, data_type: str, marker: str = MISSING) -> Column:
@@ -95,9 +108,13 @@ def fold(c: Column | str) -> Column:
     return F.lower(F.trim(as_column(c)))
 
 
+# Characters with a meaning in Java regular expressions.
+_REGEX_META = frozenset("\\^$.|?*+()[]{}")
+
+
 def literal_pattern(separator: str) -> str:
     """A Java regular expression that matches ``separator`` literally."""
-    return "".join(ch if ch.isalnum() else "\\" + ch for ch in separator)
+    return "".join("\\" + ch if ch in _REGEX_META else ch for ch in separator)
 
 
 def split_list(c: Column | str, separator: str = ",") -> Column:

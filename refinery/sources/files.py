@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from refinery.functions import DIGITS_TEXT, NUMBER_TEXT
+from refinery.functions import only_chars
 
 # Candidate types tried in order by inference, then "string".
 _INFERRED = ("int", "bigint", "double")
@@ -61,10 +61,13 @@ def type_checks(df: DataFrame) -> DataFrame:
     for i, c in enumerate(df.columns):
         v = F.col(c).cast("string")
         present = v.isNotNull()
+        # Restricting the characters first makes the casts accept exactly
+        # signed digit strings and decimal numbers with optional exponent.
+        integral = only_chars(v, "0123456789+-")
         fits = {
-            "int": v.rlike(DIGITS_TEXT) & v.try_cast("int").isNotNull(),
-            "bigint": v.rlike(DIGITS_TEXT) & v.try_cast("bigint").isNotNull(),
-            "double": v.rlike(NUMBER_TEXT) & v.try_cast("double").isNotNull(),
+            "int": integral & v.try_cast("int").isNotNull(),
+            "bigint": integral & v.try_cast("bigint").isNotNull(),
+            "double": only_chars(v, "0123456789.+-eE") & v.try_cast("double").isNotNull(),
         }
         aggs.append(F.count_if(present).alias(f"{i}_n"))
         aggs += [F.count_if(present & ~fits[t]).alias(f"{i}_not_{t}") for t in _INFERRED]
