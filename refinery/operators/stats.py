@@ -48,7 +48,7 @@ def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
     No rows when there are no values.
     """
     values = _finite(df, column)
-    stats = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n"))
+    stats = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     bounds = stats.select(
         F.struct(
             F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
@@ -66,14 +66,17 @@ def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
         .otherwise(guess)
     )
     counts = values.select(settled.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
-    edges = stats.where(F.col("n") > 0).select(F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    # At most `bins` rows: gather them into one map, then list every bin from it.
+    # An input without values leaves the map empty and yields no rows.
+    gathered = counts.agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("m"))
     return (
-        edges.join(counts, "bin", "left")
+        gathered.where(F.size("m") > 0)
+        .select(F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), "m")
         .select(
             F.col("bin").cast("int"),
             _edge(F.col("bin"), low, width).alias("bin_start"),
             _edge(F.col("bin") + 1, low, width).alias("bin_end"),
-            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+            F.coalesce(F.col("m")[F.col("bin")], F.lit(0)).cast("bigint").alias("n"),
         )
         .orderBy("bin")
     )

@@ -125,6 +125,17 @@ def runtime_histogram(spark: SparkSession, root: str) -> DataFrame:
     return histogram(Tables(spark, root).silver_titles(), "runtimeMinutes", 20)
 
 
+def votes_log_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Twenty-bin histogram of log10(numVotes) over silver ratings with at least one vote.
+
+    Vote counts are heavy-tailed; equal-width bins on the log scale give a
+    readable chart where bins on the raw scale would put nearly every title
+    in the first bin.
+    """
+    ratings = Tables(spark, root).silver_ratings().where(F.col("numVotes") >= 1)
+    return histogram(ratings.select(F.log10(F.col("numVotes")).alias("log_votes")), "log_votes", 20)
+
+
 def rating_density(spark: SparkSession, root: str) -> DataFrame:
     return density(Tables(spark, root).silver_ratings(), "averageRating", 200, 20)
 
@@ -243,6 +254,9 @@ def _histogram_sql(source: str, column: str) -> str:
 
 
 RATING_HISTOGRAM_SQL = _histogram_sql("silver_ratings", "averageRating")
+VOTES_LOG_HISTOGRAM_SQL = _histogram_sql(
+    "(SELECT log10(numVotes) AS log_votes FROM silver_ratings WHERE numVotes >= 1)", "log_votes"
+)
 RUNTIME_HISTOGRAM_SQL = _histogram_sql("silver_titles", "runtimeMinutes")
 
 RATING_DENSITY_SQL = with_tables(

@@ -312,6 +312,16 @@ def original_title_differs_share(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def end_before_start_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Silver title rows whose end year is earlier than their start year.
+
+    Such rows are kept in silver (the delivery is not corrected), so this
+    lists them for review: ``(tconst, titleType, startYear, endYear)``.
+    """
+    silver = Tables(spark, root).silver_titles()
+    return silver.where(F.col("endYear") < F.col("startYear")).select(KEY, "titleType", "startYear", "endYear")
+
+
 def top_repeated_keys(spark: SparkSession, root: str) -> DataFrame:
     return top_counts(Tables(spark, root).titles(), KEY, 10)
 
@@ -511,6 +521,10 @@ ORIGINAL_TITLE_DIFFERS_SHARE_SQL = with_tables(
     "differing / titles AS share FROM silver_titles GROUP BY titleType"
 )
 
+END_BEFORE_START_TITLES_SQL = with_tables(
+    "SELECT tconst, titleType, startYear, endYear FROM silver_titles WHERE endYear < startYear"
+)
+
 TOP_REPEATED_KEYS_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY rows DESC, tconst) AS INTEGER) AS rank, tconst, rows, "
     "rows / (SELECT count(*) FROM title_basics) AS share FROM "
