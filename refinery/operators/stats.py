@@ -172,28 +172,29 @@ def density_binned(df: DataFrame, column: str, points: int = 200, bins: int = 20
     return _kernel_curve(nodes, stats, points, bins)
 
 
-def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation matrix with pairwise deletion of NULLs.
+def correlation_sums(columns: Sequence[str]) -> list[Column]:
+    """Aggregate expressions holding, per unordered pair, the pair count and
+    centred sums that :func:`correlation_matrix` turns into coefficients.
 
-    One row per ordered pair: ``(column_a, column_b, r, n)`` where ``n`` counts
-    rows with both values present and ``r`` is NULL when ``n < 2`` or either
-    column is constant on those rows. The diagonal is exactly 1 when defined.
-    All pairs come from one aggregation of centred sums (``regr_sxx``,
-    ``regr_syy``, ``regr_sxy``), which never divides by zero.
+    They can run in any aggregation, or be observed while a table is written.
     """
     cols = list(columns)
     aggs = []
     for i, a in enumerate(cols):
         for j in range(i, len(cols)):
-            b = cols[j]
-            y, x = F.col(b).cast("double"), F.col(a).cast("double")
+            y, x = F.col(cols[j]).cast("double"), F.col(a).cast("double")
             aggs += [
                 F.regr_count(y, x).alias(f"n_{i}_{j}"),
                 F.regr_sxx(y, x).alias(f"xx_{i}_{j}"),
                 F.regr_syy(y, x).alias(f"yy_{i}_{j}"),
                 F.regr_sxy(y, x).alias(f"xy_{i}_{j}"),
             ]
-    wide = df.agg(*aggs)
+    return aggs
+
+
+def correlation_matrix(sums: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Coefficients from the one-row result of :func:`correlation_sums`."""
+    cols = list(columns)
     entries = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
@@ -209,7 +210,19 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                     n.cast("bigint").alias("n"),
                 )
             )
-    return wide.select(F.inline(F.array(*entries)))
+    return sums.select(F.inline(F.array(*entries)))
+
+
+def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson correlation matrix with pairwise deletion of NULLs.
+
+    One row per ordered pair: ``(column_a, column_b, r, n)`` where ``n`` counts
+    rows with both values present and ``r`` is NULL when ``n < 2`` or either
+    column is constant on those rows. The diagonal is exactly 1 when defined.
+    All pairs come from one aggregation of centred sums (``regr_sxx``,
+    ``regr_syy``, ``regr_sxy``), which never divides by zero.
+    """
+    return correlation_matrix(df.agg(*correlation_sums(columns)), columns)
 
 
 def grouped_correlation(df: DataFrame, group: str, a: str, b: str) -> DataFrame:

@@ -11,6 +11,8 @@ from refinery.operators.stats import (
     approx_quartiles,
     box_outliers,
     box_summary,
+    correlation_matrix,
+    correlation_sums,
     correlations,
     density,
     density_binned,
@@ -23,25 +25,37 @@ from refinery.plans.catalog import GOLD_NUMERIC, KEY, LEFT_GOLD_SQL, Tables, to_
 YEAR_COLUMNS = ["startYear", "endYear"]
 
 
-def gold_reports(titles: DataFrame, ratings: DataFrame, gold: DataFrame) -> dict[str, DataFrame]:
-    """The gold step's reports, as lazy DataFrames.
+def silver_reports(titles: DataFrame, ratings: DataFrame) -> dict[str, DataFrame]:
+    """The gold step's reports that read the silver tables, not the join.
 
     Bar-chart counts, the rating histogram and density and the year box plot
-    read the silver tables (not the join); the correlation matrix and the join
-    audit read gold.
+    cover all silver rows, rated or not.
     """
     return {
-        "join_row_audit": join_audit(titles, gold),
         "count_by_first_genre": value_counts(titles, "genre_1"),
         "count_by_title_type": value_counts(titles, "titleType"),
         "rating_histogram": histogram(ratings, "averageRating", 20),
         "rating_density": density(ratings, "averageRating", 200, 20),
-        "gold_correlation_matrix": correlations(gold, GOLD_NUMERIC),
         "year_box_summary": box_summary(titles, YEAR_COLUMNS),
         "year_box_outliers": box_outliers(titles, YEAR_COLUMNS),
     }
 
 
+def gold_observations() -> list:
+    """Aggregates observed while gold is written: its row count and the
+    correlation sums, so the join runs once and is never cached."""
+    return [F.count(F.lit(1)).alias("gold_rows"), *correlation_sums(GOLD_NUMERIC)]
+
+
+def gold_observed_reports(spark: SparkSession, metrics: dict, left_rows: int) -> dict[str, DataFrame]:
+    """Join audit and correlation matrix from the metrics observed on the gold write."""
+    audit = spark.createDataFrame([(left_rows, int(metrics["gold_rows"]))], "left_rows bigint, joined_rows bigint")
+    names = [k for k in metrics if k != "gold_rows"]
+    types = ", ".join(f"`{k}` {'bigint' if k.startswith('n_') else 'double'}" for k in names)
+    sums = spark.createDataFrame([tuple(metrics[k] for k in names)], types)
+    return {"join_row_audit": audit, "gold_correlation_matrix": correlation_matrix(sums, GOLD_NUMERIC)}
+
+
 def _rating_summary(gold: DataFrame, by: str) -> DataFrame:
     return gold.groupBy(by).agg(
         F.count(F.lit(1)).alias("titles"),

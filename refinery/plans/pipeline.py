@@ -10,8 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from refinery.plans.catalog import (
     RATINGS,
@@ -25,7 +24,7 @@ from refinery.plans.catalog import (
     title_text_schema,
     to_gold,
 )
-from refinery.plans.gold import gold_reports
+from refinery.plans.gold import gold_observations, gold_observed_reports, silver_reports
 from refinery.plans.silver import build_silver_ratings, build_silver_titles
 from refinery.plans.workspace import fresh_folder
 from refinery.sources.files import read_csv, read_delimited, read_parquet, write_csv, write_documents
@@ -82,24 +81,25 @@ def silver_to_gold(
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Join silver tables into gold, write gold as headered CSV, and write the reports.
 
-    The join is evaluated once: it is persisted (memory, spilling to disk;
-    lost blocks are recomputed from the short lineage over written silver)
-    for the CSV write and the reports that read it, then released. Reports
-    land as small Parquet folders under ``reports_root`` and are returned
-    read back from there.
+    The join runs once, for the CSV write: its row count and the correlation
+    sums are observed on the rows as they are written, so gold is neither
+    cached nor evaluated again. The observation sits in the write's final
+    stage, where a retried task's update counts once. Reports over silver
+    read the written silver columns they need. Every report lands as a small
+    Parquet folder under ``reports_root`` and is returned read back from there.
     """
     spark = titles.sparkSession
-    gold = to_gold(titles, ratings).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_csv(gold, gold_path)
-        reports = {}
-        for name, report in gold_reports(titles, ratings, gold).items():
-            path = f"{reports_root.rstrip('/')}/{name}"
-            report.write.mode("overwrite").parquet(path)
-            reports[name] = spark.read.parquet(path)
-    finally:
-        gold.unpersist()
-    return to_gold(titles, ratings), reports
+    observation = Observation("gold")
+    gold = to_gold(titles, ratings)
+    write_csv(gold.observe(observation, *gold_observations()), gold_path)
+    reports = gold_observed_reports(spark, observation.get, titles.count())
+    reports.update(silver_reports(titles, ratings))
+    written = {}
+    for name, report in reports.items():
+        path = f"{reports_root.rstrip('/')}/{name}"
+        report.write.mode("overwrite").parquet(path)
+        written[name] = spark.read.parquet(path)
+    return gold, written
 
 
 def run(spark: SparkSession, config: RunConfig) -> RunResult:
