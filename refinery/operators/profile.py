@@ -84,17 +84,12 @@ def schema_report(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, schema)
 
 
-def _describe_parts(c: str, data_type: T.DataType) -> tuple[Column, Column, Column, Column, Column]:
-    col = F.col(c)
+def _kind(data_type: T.DataType) -> str:
     if isinstance(data_type, _INTEGRAL):
-        value, low, high = col.cast("double"), F.min(col).cast("string"), F.max(col).cast("string")
-    elif isinstance(data_type, _FRACTIONAL):
-        value = col.cast("double")
-        low, high = double_text(F.min(value)), double_text(F.max(value))
-    else:
-        text = col.cast("string")
-        value, low, high = number_value(text), F.min(text), F.max(text)
-    return F.count(col), F.avg(value), F.stddev_samp(value), low, high
+        return "whole"
+    if isinstance(data_type, _FRACTIONAL):
+        return "frac"
+    return "text"
 
 
 def describe(df: DataFrame) -> DataFrame:
@@ -104,27 +99,67 @@ def describe(df: DataFrame) -> DataFrame:
     standard deviation of their values and min/max as text; text columns give
     mean and deviation over the values that read as decimal numbers (optional
     sign, fraction and exponent) and min/max by code-point order. Deviation is
-    NULL below two values. One aggregation over all columns.
+    NULL below two values.
+
+    Each row becomes one entry per non-NULL value, and a handful of
+    aggregates run per column position (combined map-side), which keeps the
+    generated code small for wide tables. Every column is reported, even one
+    without values.
     """
-    aggs = []
-    for i, field in enumerate(df.schema.fields):
-        n, mean, sd, low, high = _describe_parts(field.name, field.dataType)
-        aggs += [n.alias(f"n{i}"), mean.alias(f"m{i}"), sd.alias(f"s{i}"), low.alias(f"lo{i}"), high.alias(f"hi{i}")]
-    wide = df.agg(*aggs)
-    entries = F.array(
-        *[
+    fields = list(df.schema.fields)
+    kinds = [_kind(f.dataType) for f in fields]
+    entries = []
+    for i, (f, kind) in enumerate(zip(fields, kinds)):
+        c = F.col(f.name)
+        text = c.cast("string") if kind == "text" else F.lit(None).cast("string")
+        whole = c.cast("bigint") if kind == "whole" else F.lit(None).cast("bigint")
+        frac = c.cast("double") if kind == "frac" else F.lit(None).cast("double")
+        num = number_value(c) if kind == "text" else c.cast("double")
+        entries.append(
+            F.when(
+                c.isNotNull(),
+                F.struct(
+                    F.lit(i).alias("pos"), text.alias("text"), whole.alias("whole"), frac.alias("frac"), num.alias("num")
+                ),
+            )
+        )
+    stats = (
+        df.select(F.explode(F.array_compact(F.array(*entries))).alias("e"))
+        .select("e.*")
+        .groupBy("pos")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("num").alias("mean"),
+            F.stddev_samp("num").alias("sd"),
+            F.min("text").alias("lo_text"),
+            F.max("text").alias("hi_text"),
+            F.min("whole").alias("lo_whole"),
+            F.max("whole").alias("hi_whole"),
+            F.min("frac").alias("lo_frac"),
+            F.max("frac").alias("hi_frac"),
+        )
+    )
+    gathered = stats.agg(F.map_from_entries(F.collect_list(F.struct("pos", F.struct(*[c for c in stats.columns if c != "pos"])))).alias("m"))
+    rows = []
+    for i, (f, kind) in enumerate(zip(fields, kinds)):
+        v = F.col("m")[F.lit(i)]
+        if kind == "whole":
+            low, high = v.getField("lo_whole").cast("string"), v.getField("hi_whole").cast("string")
+        elif kind == "frac":
+            low, high = double_text(v.getField("lo_frac")), double_text(v.getField("hi_frac"))
+        else:
+            low, high = v.getField("lo_text"), v.getField("hi_text")
+        rows.append(
             F.struct(
                 F.lit(f.name).alias("column_name"),
-                F.col(f"n{i}").cast("bigint").alias("n"),
-                F.col(f"m{i}").cast("double").alias("mean"),
-                F.col(f"s{i}").cast("double").alias("stddev"),
-                F.col(f"lo{i}").cast("string").alias("min"),
-                F.col(f"hi{i}").cast("string").alias("max"),
+                F.coalesce(v.getField("n"), F.lit(0)).cast("bigint").alias("n"),
+                v.getField("mean").cast("double").alias("mean"),
+                v.getField("sd").cast("double").alias("stddev"),
+                low.cast("string").alias("min"),
+                high.cast("string").alias("max"),
             )
-            for i, f in enumerate(df.schema.fields)
-        ]
-    )
-    return wide.select(F.inline(entries))
+        )
+    return gathered.select(F.inline(F.array(*rows)))
 
 
 def duplicate_audit(df: DataFrame) -> DataFrame:

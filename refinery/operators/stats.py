@@ -219,10 +219,55 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     One row per ordered pair: ``(column_a, column_b, r, n)`` where ``n`` counts
     rows with both values present and ``r`` is NULL when ``n < 2`` or either
     column is constant on those rows. The diagonal is exactly 1 when defined.
-    All pairs come from one aggregation of centred sums (``regr_sxx``,
-    ``regr_syy``, ``regr_sxy``), which never divides by zero.
+
+    Each input row is turned into one ``(pair, x, y)`` row per unordered pair
+    with both values present, and centred sums (``regr_sxx``, ``regr_syy``,
+    ``regr_sxy``) are aggregated per pair, combined map-side. Four compact
+    aggregates per group keep the generated code small however many columns
+    there are; the few pair rows are then gathered into one map so that every
+    ordered pair is reported, even one without rows.
     """
-    return correlation_matrix(df.agg(*correlation_sums(columns)), columns)
+    cols = list(columns)
+    k = len(cols)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(i * k + j).alias("pair"),
+                F.col(cols[i]).cast("double").alias("x"),
+                F.col(cols[j]).cast("double").alias("y"),
+            )
+            for i, j in pairs
+        ]
+    )
+    sums = (
+        df.select(F.inline(entries))
+        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+        .groupBy("pair")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.regr_sxx("y", "x").alias("xx"),
+            F.regr_syy("y", "x").alias("yy"),
+            F.regr_sxy("y", "x").alias("xy"),
+        )
+    )
+    gathered = sums.agg(F.map_from_entries(F.collect_list(F.struct("pair", F.struct("n", "xx", "yy", "xy")))).alias("m"))
+    rows = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            v = F.col("m")[F.lit(min(i, j) * k + max(i, j))]
+            n, xx, yy, xy = v.getField("n"), v.getField("xx"), v.getField("yy"), v.getField("xy")
+            defined = (n >= 2) & (xx > 0) & (yy > 0)
+            r = F.lit(1.0) if i == j else F.try_divide(xy, F.sqrt(xx * yy))
+            rows.append(
+                F.struct(
+                    F.lit(a).alias("column_a"),
+                    F.lit(b).alias("column_b"),
+                    F.when(defined, r).cast("double").alias("r"),
+                    F.coalesce(n, F.lit(0)).cast("bigint").alias("n"),
+                )
+            )
+    return gathered.select(F.inline(F.array(*rows)))
 
 
 def grouped_correlation(df: DataFrame, group: str, a: str, b: str) -> DataFrame:

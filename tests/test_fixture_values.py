@@ -213,3 +213,17 @@ def test_empty_inputs(spark):
     assert histogram(st, "runtimeMinutes").count() == 0
     assert box_summary(st, ["startYear"]).count() == 0
     assert duplicate_audit(clean_titles(titles)).first().rows_before == 0
+
+
+def test_matrix_and_describe_of_empty_table(spark):
+    df = spark.createDataFrame([], "a int, b double, c string")
+    m = correlations(df, ["a", "b"]).collect()
+    assert len(m) == 4 and all(r.n == 0 and r.r is None for r in m)
+    d = describe(df).collect()
+    assert [(r.column_name, r.n, r.min) for r in d] == [("a", 0, None), ("b", 0, None), ("c", 0, None)]
+
+
+def test_describe_keeps_large_integers_exact(spark):
+    df = spark.createDataFrame([(2**62 + 1,), (-(2**62) - 3,)], "v bigint")
+    r = describe(df).first()
+    assert (r.min, r.max) == (str(-(2**62) - 3), str(2**62 + 1))
