@@ -150,11 +150,24 @@ class Tables:
     def silver_titles(self, width: int | None = None) -> DataFrame:
         return to_silver_titles(self.titles(), width)
 
+    def silver_titles_first_genre(self) -> DataFrame:
+        """Silver title rows with ``genre_1`` as their only genre column.
+
+        The rows are those of :meth:`silver_titles` (repeats are judged on the
+        whole genre list before widening); reports that read no later genre
+        column use this to skip the scan that finds the list width.
+        """
+        return to_silver_titles(self.titles(), width=1)
+
     def silver_ratings(self) -> DataFrame:
         return to_silver_ratings(self.ratings())
 
-    def gold(self, how: str = "inner") -> DataFrame:
-        return to_gold(self.silver_titles(), self.silver_ratings(), how)
+    def gold(self, how: str = "inner", width: int | None = None) -> DataFrame:
+        return to_gold(self.silver_titles(width), self.silver_ratings(), how)
+
+    def gold_first_genre(self) -> DataFrame:
+        """Gold rows with ``genre_1`` as their only genre column (see :meth:`silver_titles_first_genre`)."""
+        return to_gold(self.silver_titles_first_genre(), self.silver_ratings())
 
 
 

@@ -79,7 +79,7 @@ def titles_left_join_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def unrated_titles(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return unmatched(t.silver_titles(), t.silver_ratings(), KEY).select(KEY, "titleType", "primaryTitle", "startYear")
+    return unmatched(t.silver_titles_first_genre(), t.silver_ratings(), KEY).select(KEY, "titleType", "primaryTitle", "startYear")
 
 
 def orphan_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -94,33 +94,33 @@ def near_miss_keys_query(spark: SparkSession, root: str) -> DataFrame:
 
 def join_row_audit(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    titles = t.silver_titles()
+    titles = t.silver_titles_first_genre()
     return join_audit(titles, to_gold(titles, t.silver_ratings()))
 
 
 def gold_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return correlations(Tables(spark, root).gold(), GOLD_NUMERIC)
+    return correlations(Tables(spark, root).gold_first_genre(), GOLD_NUMERIC)
 
 
 def correlation_by_title_type(spark: SparkSession, root: str) -> DataFrame:
-    return grouped_correlation(Tables(spark, root).gold(), "titleType", "averageRating", "numVotes")
+    return grouped_correlation(Tables(spark, root).gold_first_genre(), "titleType", "averageRating", "numVotes")
 
 
 def rating_by_first_genre(spark: SparkSession, root: str) -> DataFrame:
-    return _rating_summary(Tables(spark, root).gold(), "genre_1")
+    return _rating_summary(Tables(spark, root).gold_first_genre(), "genre_1")
 
 
 def rating_by_title_type(spark: SparkSession, root: str) -> DataFrame:
-    return _rating_summary(Tables(spark, root).gold(), "titleType")
+    return _rating_summary(Tables(spark, root).gold_first_genre(), "titleType")
 
 
 def year_rating_trend(spark: SparkSession, root: str) -> DataFrame:
-    return _rating_summary(Tables(spark, root).gold(), "startYear")
+    return _rating_summary(Tables(spark, root).gold_first_genre(), "startYear")
 
 
 def top_voted_titles(spark: SparkSession, root: str) -> DataFrame:
     """The 100 rated titles with the most votes; a title's votes are its largest."""
-    gold = Tables(spark, root).gold().where(F.col(KEY).isNotNull() & F.col("numVotes").isNotNull())
+    gold = Tables(spark, root).gold_first_genre().where(F.col(KEY).isNotNull() & F.col("numVotes").isNotNull())
     per_title = gold.groupBy(KEY).agg(F.max("numVotes").alias("numVotes"))
     return _top_by_votes(per_title)
 
@@ -136,7 +136,7 @@ def rating_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def runtime_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return histogram(Tables(spark, root).silver_titles(), "runtimeMinutes", 20)
+    return histogram(Tables(spark, root).silver_titles_first_genre(), "runtimeMinutes", 20)
 
 
 def votes_log_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -159,22 +159,22 @@ def approx_rating_density(spark: SparkSession, root: str) -> DataFrame:
 
 
 def year_box_summary(spark: SparkSession, root: str) -> DataFrame:
-    return box_summary(Tables(spark, root).silver_titles(), YEAR_COLUMNS)
+    return box_summary(Tables(spark, root).silver_titles_first_genre(), YEAR_COLUMNS)
 
 
 def year_box_outliers(spark: SparkSession, root: str) -> DataFrame:
-    out = box_outliers(Tables(spark, root).silver_titles(), YEAR_COLUMNS)
+    out = box_outliers(Tables(spark, root).silver_titles_first_genre(), YEAR_COLUMNS)
     return out.select("column_name", F.col("value").cast("int"), "n")
 
 
 def runtime_box_by_type(spark: SparkSession, root: str) -> DataFrame:
-    box = box_summary(Tables(spark, root).silver_titles(), ["runtimeMinutes"], by=["titleType"])
+    box = box_summary(Tables(spark, root).silver_titles_first_genre(), ["runtimeMinutes"], by=["titleType"])
     return box.drop("column_name")
 
 
 def approx_year_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based quartiles; rank error at most n/1000, well inside 1% of n."""
-    return approx_quartiles(Tables(spark, root).silver_titles(), ["startYear", "endYear", "runtimeMinutes"], accuracy=1000)
+    return approx_quartiles(Tables(spark, root).silver_titles_first_genre(), ["startYear", "endYear", "runtimeMinutes"], accuracy=1000)
 
 
 def approx_votes_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -211,7 +211,7 @@ def approx_distinct_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    titles, ratings = t.silver_titles(), t.silver_ratings()
+    titles, ratings = t.silver_titles_first_genre(), t.silver_ratings()
     gold = titles.join(ratings, KEY)
     return labelled_counts(
         {
@@ -229,15 +229,15 @@ def preview_silver_titles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def count_by_first_genre(spark: SparkSession, root: str) -> DataFrame:
-    return value_counts(Tables(spark, root).silver_titles(), "genre_1")
+    return value_counts(Tables(spark, root).silver_titles_first_genre(), "genre_1")
 
 
 def count_by_title_type(spark: SparkSession, root: str) -> DataFrame:
-    return value_counts(Tables(spark, root).silver_titles(), "titleType")
+    return value_counts(Tables(spark, root).silver_titles_first_genre(), "titleType")
 
 
 def conflicting_title_versions(spark: SparkSession, root: str) -> DataFrame:
-    silver = Tables(spark, root).silver_titles()
+    silver = Tables(spark, root).silver_titles_first_genre()
     return (
         silver.where(F.col(KEY).isNotNull())
         .groupBy(KEY)
@@ -282,17 +282,17 @@ def title_genre_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def titles_per_start_year(spark: SparkSession, root: str) -> DataFrame:
-    return Tables(spark, root).silver_titles().groupBy("startYear").agg(F.count(F.lit(1)).alias("titles"))
+    return Tables(spark, root).silver_titles_first_genre().groupBy("startYear").agg(F.count(F.lit(1)).alias("titles"))
 
 
 def decade_by_type_counts(spark: SparkSession, root: str) -> DataFrame:
-    silver = Tables(spark, root).silver_titles().where(F.col("startYear").isNotNull())
+    silver = Tables(spark, root).silver_titles_first_genre().where(F.col("startYear").isNotNull())
     decade = (F.floor(F.col("startYear") / 10) * 10).cast("int").alias("decade")
     return silver.groupBy(decade, "titleType").agg(F.count(F.lit(1)).alias("titles"))
 
 
 def series_run_length(spark: SparkSession, root: str) -> DataFrame:
-    silver = Tables(spark, root).silver_titles()
+    silver = Tables(spark, root).silver_titles_first_genre()
     series = silver.where(
         F.col("titleType").isin("tvSeries", "tvMiniSeries") & F.col("startYear").isNotNull() & F.col("endYear").isNotNull()
     )
@@ -301,7 +301,7 @@ def series_run_length(spark: SparkSession, root: str) -> DataFrame:
 
 
 def original_title_differs_share(spark: SparkSession, root: str) -> DataFrame:
-    silver = Tables(spark, root).silver_titles()
+    silver = Tables(spark, root).silver_titles_first_genre()
     differs = (
         F.col("primaryTitle").isNotNull() & F.col("originalTitle").isNotNull() & (F.col("primaryTitle") != F.col("originalTitle"))
     )
@@ -318,7 +318,7 @@ def end_before_start_titles(spark: SparkSession, root: str) -> DataFrame:
     Such rows are kept in silver (the delivery is not corrected), so this
     lists them for review: ``(tconst, titleType, startYear, endYear)``.
     """
-    silver = Tables(spark, root).silver_titles()
+    silver = Tables(spark, root).silver_titles_first_genre()
     return silver.where(F.col("endYear") < F.col("startYear")).select(KEY, "titleType", "startYear", "endYear")
 
 
