@@ -7,9 +7,12 @@ any point is repaired by running it again with the same configuration.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from refinery.plans.catalog import (
@@ -67,6 +70,33 @@ class RunResult:
     reports: dict[str, DataFrame]
 
 
+def in_parallel(spark: SparkSession, steps: Mapping[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
+    """Run independent steps as concurrent Spark jobs and return their results.
+
+    Small jobs leave most of a cluster idle; submitting independent ones
+    together overlaps them. Each thread inherits the caller's job group and
+    properties, so cancelling the caller's group also stops these jobs.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(steps)))) as pool:
+        futures = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def write_reports(reports: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write each report as a small Parquet folder under ``root``; return them read back."""
+    spark = next(iter(reports.values())).sparkSession
+
+    def writer(name: str, report: DataFrame) -> Callable[[], DataFrame]:
+        def write() -> DataFrame:
+            path = f"{root.rstrip('/')}/{name}"
+            report.write.mode("overwrite").parquet(path)
+            return spark.read.parquet(path)
+
+        return write
+
+    return in_parallel(spark, {name: writer(name, df) for name, df in reports.items()})
+
+
 def read_bronze(spark: SparkSession, path: str, fmt: str, text_schema) -> DataFrame:
     """Raw rows, every column text: Parquet, or headered TSV with quoting off."""
     if fmt == "parquet":
@@ -94,12 +124,7 @@ def silver_to_gold(
     write_csv(gold.observe(observation, *gold_observations()), gold_path)
     reports = gold_observed_reports(spark, observation.get, titles.count())
     reports.update(silver_reports(titles, ratings))
-    written = {}
-    for name, report in reports.items():
-        path = f"{reports_root.rstrip('/')}/{name}"
-        report.write.mode("overwrite").parquet(path)
-        written[name] = spark.read.parquet(path)
-    return gold, written
+    return gold, write_reports(reports, reports_root)
 
 
 def run(spark: SparkSession, config: RunConfig) -> RunResult:
@@ -111,15 +136,26 @@ def run(spark: SparkSession, config: RunConfig) -> RunResult:
     """
     titles_raw = read_bronze(spark, config.titles, config.bronze_format, title_text_schema())
     ratings_raw = read_bronze(spark, config.ratings, config.bronze_format, rating_text_schema())
-    st = build_silver_titles(titles_raw, config.silver_root, config.genre_width)
-    sr = build_silver_ratings(ratings_raw, config.silver_root)
+    built = in_parallel(
+        spark,
+        {
+            "titles": lambda: build_silver_titles(titles_raw, config.silver_root, config.genre_width),
+            "ratings": lambda: build_silver_ratings(ratings_raw, config.silver_root),
+        }
+    )
+    st, sr = built["titles"], built["ratings"]
     width = len(st.table.columns) - (len(silver_titles_schema(0).fields))
     titles = read_parquet(spark, config.silver_root, "titles", silver_titles_schema(width))
     ratings = read_parquet(spark, config.silver_root, "ratings", silver_ratings_schema())
     if config.documents is not None:
         store = config.documents
-        write_documents(titles, store.uri, store.database, store.collections["titles"], store.format)
-        write_documents(ratings, store.uri, store.database, store.collections["ratings"], store.format)
+        in_parallel(
+            spark,
+            {
+                name: (lambda df=df, name=name: write_documents(df, store.uri, store.database, store.collections[name], store.format))
+                for name, df in (("titles", titles), ("ratings", ratings))
+            }
+        )
     gold, gold_reps = silver_to_gold(titles, ratings, config.gold_path, config.reports_root)
     reports = {f"titles_{k}": v for k, v in st.reports.items()}
     reports.update({f"ratings_{k}": v for k, v in sr.reports.items()})
@@ -157,8 +193,14 @@ def silver_to_gold_query(spark: SparkSession, root: str) -> DataFrame:
     """Silver jobs, then the gold step with its CSV write and reports; returns gold."""
     out = fresh_folder(spark, "gold")
     t = Tables(spark, root)
-    titles = build_silver_titles(t.titles(), f"{out}/silver").table
-    ratings = build_silver_ratings(t.ratings(), f"{out}/silver").table
+    built = in_parallel(
+        spark,
+        {
+            "titles": lambda: build_silver_titles(t.titles(), f"{out}/silver").table,
+            "ratings": lambda: build_silver_ratings(t.ratings(), f"{out}/silver").table,
+        }
+    )
+    titles, ratings = built["titles"], built["ratings"]
     gold, _ = silver_to_gold(titles, ratings, f"{out}/gold", f"{out}/reports")
     return gold
 
