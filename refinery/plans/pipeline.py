@@ -147,16 +147,15 @@ def run(spark: SparkSession, config: RunConfig) -> RunResult:
     width = len(st.table.columns) - (len(silver_titles_schema(0).fields))
     titles = read_parquet(spark, config.silver_root, "titles", silver_titles_schema(width))
     ratings = read_parquet(spark, config.silver_root, "ratings", silver_ratings_schema())
+    steps = {"gold": lambda: silver_to_gold(titles, ratings, config.gold_path, config.reports_root)}
     if config.documents is not None:
         store = config.documents
-        in_parallel(
-            spark,
-            {
-                name: (lambda df=df, name=name: write_documents(df, store.uri, store.database, store.collections[name], store.format))
-                for name, df in (("titles", titles), ("ratings", ratings))
-            }
-        )
-    gold, gold_reps = silver_to_gold(titles, ratings, config.gold_path, config.reports_root)
+        for name, df in (("titles", titles), ("ratings", ratings)):
+            steps[f"documents_{name}"] = lambda df=df, name=name: write_documents(
+                df, store.uri, store.database, store.collections[name], store.format
+            )
+    # Documents and gold both read the written silver tables, so they run together.
+    gold, gold_reps = in_parallel(spark, steps)["gold"]
     reports = {f"titles_{k}": v for k, v in st.reports.items()}
     reports.update({f"ratings_{k}": v for k, v in sr.reports.items()})
     reports.update(gold_reps)
