@@ -7,6 +7,8 @@ them raises on bad input, whether ANSI mode is on or off: junk becomes NULL.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -90,10 +92,20 @@ def typed(c: Column | str, data_type: str, marker: str = MISSING) -> Column:
     ``int``/``bigint``/``smallint``/``tinyint`` use :func:`parse_integral`,
     ``double``/``float`` use :func:`parse_decimal`, ``string`` only maps the
     missing marker to NULL, and any other type is a ``try_cast`` of the
-    marker-cleaned value.
+    marker-cleaned value. Expressions for a column named by text are built
+    once and reused: they are unresolved, so any DataFrame can take them.
     """
-    c = as_column(c)
-    kind = data_type.lower()
+    if isinstance(c, str):
+        return _typed_by_name(c, data_type.lower(), marker)
+    return _typed(c, data_type.lower(), marker)
+
+
+@functools.lru_cache(maxsize=4096)
+def _typed_by_name(name: str, kind: str, marker: str) -> Column:
+    return _typed(F.col(name), kind, marker)
+
+
+def _typed(c: Column, kind: str, marker: str) -> Column:
     if kind in ("int", "integer", "bigint", "long", "smallint", "short", "tinyint", "byte"):
         return parse_integral(missing_to_null(c, marker), kind)
     if kind in ("double", "float"):

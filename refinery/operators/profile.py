@@ -139,27 +139,36 @@ def describe(df: DataFrame) -> DataFrame:
             F.max("frac").alias("hi_frac"),
         )
     )
-    gathered = stats.agg(F.map_from_entries(F.collect_list(F.struct("pos", F.struct(*[c for c in stats.columns if c != "pos"])))).alias("m"))
-    rows = []
-    for i, (f, kind) in enumerate(zip(fields, kinds)):
-        v = F.col("m")[F.lit(i)]
-        if kind == "whole":
-            low, high = v.getField("lo_whole").cast("string"), v.getField("hi_whole").cast("string")
-        elif kind == "frac":
-            low, high = double_text(v.getField("lo_frac")), double_text(v.getField("hi_frac"))
-        else:
-            low, high = v.getField("lo_text"), v.getField("hi_text")
-        rows.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.coalesce(v.getField("n"), F.lit(0)).cast("bigint").alias("n"),
-                v.getField("mean").cast("double").alias("mean"),
-                v.getField("sd").cast("double").alias("stddev"),
-                low.cast("string").alias("min"),
-                high.cast("string").alias("max"),
-            )
-        )
-    return gathered.select(F.inline(F.array(*rows)))
+    # Min and max as text for each kind, formatted once per column position.
+    texts = stats.select(
+        "pos",
+        "n",
+        "mean",
+        "sd",
+        F.col("lo_text").alias("lo_t"),
+        F.col("hi_text").alias("hi_t"),
+        F.col("lo_whole").cast("string").alias("lo_w"),
+        F.col("hi_whole").cast("string").alias("hi_w"),
+        double_text("lo_frac").alias("lo_f"),
+        double_text("hi_frac").alias("hi_f"),
+    )
+    gathered = texts.agg(F.map_from_entries(F.collect_list(F.struct("pos", F.struct(*texts.columns[1:])))).alias("m"))
+    suffix = {"text": "t", "whole": "w", "frac": "f"}
+    # Built as SQL text: one expression instead of hundreds of small calls.
+    cells = ", ".join(
+        f"named_struct('pos', {i}, 'n', coalesce(m[{i}].n, 0L), 'mean', m[{i}].mean, 'stddev', m[{i}].sd, "
+        f"'min', m[{i}].lo_{suffix[kind]}, 'max', m[{i}].hi_{suffix[kind]})"
+        for i, kind in enumerate(kinds)
+    )
+    names = F.array(*[F.lit(f.name) for f in fields])
+    return gathered.select(F.expr(f"inline(array({cells}))")).select(
+        names[F.col("pos")].alias("column_name"),
+        F.col("n").cast("bigint").alias("n"),
+        F.col("mean").cast("double").alias("mean"),
+        F.col("stddev").cast("double").alias("stddev"),
+        F.col("min").cast("string").alias("min"),
+        F.col("max").cast("string").alias("max"),
+    )
 
 
 def duplicate_audit(df: DataFrame) -> DataFrame:

@@ -229,19 +229,14 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     cols = list(columns)
     k = len(cols)
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(i * k + j).alias("pair"),
-                F.col(cols[i]).cast("double").alias("x"),
-                F.col(cols[j]).cast("double").alias("y"),
-            )
-            for i, j in pairs
-        ]
+    # Built as SQL text: one expression instead of hundreds of small calls.
+    entries = ", ".join(
+        f"named_struct('pair', {i * k + j}, 'x', CAST({sql_name(cols[i])} AS DOUBLE), 'y', CAST({sql_name(cols[j])} AS DOUBLE))"
+        for i in range(k)
+        for j in range(i, k)
     )
     sums = (
-        df.select(F.inline(entries))
+        df.select(F.expr(f"inline(array({entries}))"))
         .where(F.col("x").isNotNull() & F.col("y").isNotNull())
         .groupBy("pair")
         .agg(
@@ -252,22 +247,27 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
     )
     gathered = sums.agg(F.map_from_entries(F.collect_list(F.struct("pair", F.struct("n", "xx", "yy", "xy")))).alias("m"))
-    rows = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            v = F.col("m")[F.lit(min(i, j) * k + max(i, j))]
-            n, xx, yy, xy = v.getField("n"), v.getField("xx"), v.getField("yy"), v.getField("xy")
-            defined = (n >= 2) & (xx > 0) & (yy > 0)
-            r = F.lit(1.0) if i == j else F.try_divide(xy, F.sqrt(xx * yy))
-            rows.append(
-                F.struct(
-                    F.lit(a).alias("column_a"),
-                    F.lit(b).alias("column_b"),
-                    F.when(defined, r).cast("double").alias("r"),
-                    F.coalesce(n, F.lit(0)).cast("bigint").alias("n"),
-                )
+    cells = []
+    for i in range(k):
+        for j in range(k):
+            v = f"m[{min(i, j) * k + max(i, j)}]"
+            r = "1.0D" if i == j else f"try_divide({v}.xy, sqrt({v}.xx * {v}.yy))"
+            cells.append(
+                f"named_struct('a', {i}, 'b', {j}, 'r', CASE WHEN {v}.n >= 2 AND {v}.xx > 0 AND {v}.yy > 0 THEN {r} END, "
+                f"'n', coalesce({v}.n, 0L))"
             )
-    return gathered.select(F.inline(F.array(*rows)))
+    names = F.array(*[F.lit(c) for c in cols])
+    return gathered.select(F.expr(f"inline(array({', '.join(cells)}))")).select(
+        names[F.col("a")].alias("column_a"),
+        names[F.col("b")].alias("column_b"),
+        F.col("r").cast("double").alias("r"),
+        F.col("n").cast("bigint").alias("n"),
+    )
+
+
+def sql_name(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def grouped_correlation(df: DataFrame, group: str, a: str, b: str) -> DataFrame:
