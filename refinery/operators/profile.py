@@ -101,67 +101,35 @@ def describe(df: DataFrame) -> DataFrame:
     sign, fraction and exponent) and min/max by code-point order. Deviation is
     NULL below two values.
 
-    Each row becomes one entry per non-NULL value, and a handful of
-    aggregates run per column position (combined map-side), which keeps the
-    generated code small for wide tables. Every column is reported, even one
-    without values.
+    One global aggregation over all columns: with no grouping key, the text
+    minimum and maximum need no sort. Its one row is then turned into one row
+    per column by a single SQL expression.
     """
     fields = list(df.schema.fields)
-    kinds = [_kind(f.dataType) for f in fields]
-    entries = []
-    for i, (f, kind) in enumerate(zip(fields, kinds)):
+    aggs = []
+    for i, f in enumerate(fields):
         c = F.col(f.name)
-        text = c.cast("string") if kind == "text" else F.lit(None).cast("string")
-        whole = c.cast("bigint") if kind == "whole" else F.lit(None).cast("bigint")
-        frac = c.cast("double") if kind == "frac" else F.lit(None).cast("double")
-        num = number_value(c) if kind == "text" else c.cast("double")
-        entries.append(
-            F.when(
-                c.isNotNull(),
-                F.struct(
-                    F.lit(i).alias("pos"), text.alias("text"), whole.alias("whole"), frac.alias("frac"), num.alias("num")
-                ),
-            )
-        )
-    stats = (
-        df.select(F.explode(F.array_compact(F.array(*entries))).alias("e"))
-        .select("e.*")
-        .groupBy("pos")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg("num").alias("mean"),
-            F.stddev_samp("num").alias("sd"),
-            F.min("text").alias("lo_text"),
-            F.max("text").alias("hi_text"),
-            F.min("whole").alias("lo_whole"),
-            F.max("whole").alias("hi_whole"),
-            F.min("frac").alias("lo_frac"),
-            F.max("frac").alias("hi_frac"),
-        )
-    )
-    # Min and max as text for each kind, formatted once per column position.
-    texts = stats.select(
-        "pos",
-        "n",
-        "mean",
-        "sd",
-        F.col("lo_text").alias("lo_t"),
-        F.col("hi_text").alias("hi_t"),
-        F.col("lo_whole").cast("string").alias("lo_w"),
-        F.col("hi_whole").cast("string").alias("hi_w"),
-        double_text("lo_frac").alias("lo_f"),
-        double_text("hi_frac").alias("hi_f"),
-    )
-    gathered = texts.agg(F.map_from_entries(F.collect_list(F.struct("pos", F.struct(*texts.columns[1:])))).alias("m"))
-    suffix = {"text": "t", "whole": "w", "frac": "f"}
-    # Built as SQL text: one expression instead of hundreds of small calls.
+        kind = _kind(f.dataType)
+        if kind == "whole":
+            num, low, high = c.cast("double"), F.min(c).cast("string"), F.max(c).cast("string")
+        elif kind == "frac":
+            num = c.cast("double")
+            low, high = double_text(F.min(num)), double_text(F.max(num))
+        else:
+            num, low, high = number_value(c), F.min(c.cast("string")), F.max(c.cast("string"))
+        aggs += [
+            F.count(c).alias(f"n{i}"),
+            F.avg(num).alias(f"m{i}"),
+            F.stddev_samp(num).alias(f"s{i}"),
+            low.alias(f"lo{i}"),
+            high.alias(f"hi{i}"),
+        ]
     cells = ", ".join(
-        f"named_struct('pos', {i}, 'n', coalesce(m[{i}].n, 0L), 'mean', m[{i}].mean, 'stddev', m[{i}].sd, "
-        f"'min', m[{i}].lo_{suffix[kind]}, 'max', m[{i}].hi_{suffix[kind]})"
-        for i, kind in enumerate(kinds)
+        f"named_struct('pos', {i}, 'n', n{i}, 'mean', m{i}, 'stddev', s{i}, 'min', lo{i}, 'max', hi{i})"
+        for i in range(len(fields))
     )
     names = F.array(*[F.lit(f.name) for f in fields])
-    return gathered.select(F.expr(f"inline(array({cells}))")).select(
+    return df.agg(*aggs).select(F.expr(f"inline(array({cells}))")).select(
         names[F.col("pos")].alias("column_name"),
         F.col("n").cast("bigint").alias("n"),
         F.col("mean").cast("double").alias("mean"),
