@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.functions import MISSING, fold, typed
@@ -90,9 +90,8 @@ def build_silver_titles(bronze: DataFrame, root: str, width: int | None = None)
     cleaned = clean_titles(bronze)
     prof = _one_pass_profile(bronze, cleaned, with_width=True)
     n = max(1, int(prof["_width"])) if width is None else width
-    path = write_parquet(widen(deduplicate(cleaned), GENRES, GENRE_PREFIX, GENRE_SEPARATOR, n), root, "titles")
+    path, after = _write_counted(widen(deduplicate(cleaned), GENRES, GENRE_PREFIX, GENRE_SEPARATOR, n), root, "titles")
     table = read_parquet(spark, root, "titles")
-    after = table.count()
     reports = {
         "null_counts_bronze": _counts_frame(spark, prof, "raw_", list(bronze.columns)),
         "null_counts_cleaned": _counts_frame(spark, prof, "clean_", list(cleaned.columns)),
@@ -111,9 +110,8 @@ def build_silver_ratings(bronze: DataFrame, root: str) -> SilverOutput:
     bronze = bronze.select(*RATING_TYPES)
     cleaned = clean_ratings(bronze)
     prof = _one_pass_profile(bronze, cleaned, with_width=False)
-    path = write_parquet(deduplicate(cleaned), root, "ratings")
+    path, after = _write_counted(deduplicate(cleaned), root, "ratings")
     table = read_parquet(spark, root, "ratings")
-    after = table.count()
     reports = {
         "null_counts_bronze": _counts_frame(spark, prof, "raw_", list(bronze.columns)),
         "null_counts_cleaned": _counts_frame(spark, prof, "clean_", list(cleaned.columns)),
@@ -122,6 +120,17 @@ def build_silver_ratings(bronze: DataFrame, root: str) -> SilverOutput:
     return SilverOutput(table, path, reports)
 
 
+def _write_counted(df: DataFrame, root: str, name: str) -> tuple[str, int]:
+    """Write ``df`` as Parquet to ``<root>/<name>`` and count its rows on the way.
+
+    The count is observed in the write's final stage, where a retried task's
+    update is applied once, so no second job reads the table back to count it.
+    """
+    observation = Observation(name)
+    path = write_parquet(df.observe(observation, F.count(F.lit(1)).alias("rows")), root, name)
+    return path, int(observation.get["rows"])
+
+
 def _audit_frame(spark: SparkSession, name: str, before: int, after: int) -> DataFrame:
     schema = "table_name string, rows_before bigint, rows_after bigint, has_duplicates boolean"
     return spark.createDataFrame([(name, before, after, after < before)], schema)
