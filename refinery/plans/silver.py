@@ -11,9 +11,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.functions import MISSING, fold, typed
+from refinery.functions import MISSING, fold, split_list, typed
 from refinery.operators.clean import (
     deduplicate,
+    normalize,
     distinct_values,
     lengthen,
     token_count,
@@ -187,6 +188,29 @@ def schema_report_silver_titles(spark: SparkSession, root: str) -> DataFrame:
     return schema_report(Tables(spark, root).silver_titles())
 
 
+def clean_int_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Raw titles with the flag, years and running time typed as integers; other columns as delivered."""
+    titles = Tables(spark, root).titles()
+    return normalize(titles, {c: t for c, t in TITLE_TYPES.items() if t == "int"})
+
+
+def clean_string_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Raw titles with missing markers in the text columns turned into NULL; other columns as delivered."""
+    titles = Tables(spark, root).titles()
+    return normalize(titles, {c: t for c, t in TITLE_TYPES.items() if t == "string"})
+
+
+def split_to_array(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned title rows with the genre list split into an array, before widening."""
+    cleaned = clean_titles(Tables(spark, root).titles())
+    return cleaned.select(KEY, split_list(GENRES, GENRE_SEPARATOR).alias("genres_array"))
+
+
+def drop_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned title rows with exact repeats removed, genres still one list (the step before widening)."""
+    return deduplicate(clean_titles(Tables(spark, root).titles()))
+
+
 def max_genre_list_length(spark: SparkSession, root: str) -> DataFrame:
     """Longest genre list; exact repeats share their list, so no de-duplication is needed."""
     cleaned = clean_titles(Tables(spark, root).titles())
@@ -453,6 +477,18 @@ DESCRIBE_SILVER_RATINGS_SQL = with_tables(
     )
 )
 
+CLEAN_INT_COLUMNS_SQL = "SELECT " + ", ".join(
+    f"{SQL_TYPED['int'](c)} AS {c}" if t == "int" else c for c, t in TITLE_TYPES.items()
+) + " FROM title_basics"
+
+CLEAN_STRING_COLUMNS_SQL = "SELECT " + ", ".join(
+    f"{SQL_TYPED['string'](c)} AS {c}" if t == "string" else c for c, t in TITLE_TYPES.items()
+) + " FROM title_basics"
+
+SPLIT_TO_ARRAY_SQL = f"SELECT tconst, string_split(genres, ',') AS genres_array FROM ({CLEANED_TITLES_SQL})"
+
+DROP_DUPLICATE_ROWS_SQL = f"SELECT DISTINCT * FROM ({CLEANED_TITLES_SQL})"
+
 MAX_GENRE_LIST_LENGTH_SQL = (
     f"SELECT CAST(coalesce(max(len(string_split(genres, ','))), 0) AS INTEGER) AS max_tokens FROM ({CLEANED_TITLES_SQL})"
 )

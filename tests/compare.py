@@ -22,6 +22,8 @@ def norm_value(v, places: int = 6):
         return v
     if isinstance(v, (datetime.date, datetime.datetime)):
         return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(norm_value(x, places) for x in v)
     return v
 
 
