@@ -1,11 +1,8 @@
 """Column expressions: missing markers, legacy number parsing, list splitting."""
 
 from refinery.functions.values import (
-    DECIMAL_TEXT,
-    DIGITS_TEXT,
     INTEGER_TEXT,
     MISSING,
-    NUMBER_TEXT,
     double_text,
     fold,
     literal_pattern,
@@ -19,11 +16,8 @@ from refinery.functions.values import (
 )
 
 __all__ = [
-    "DECIMAL_TEXT",
-    "DIGITS_TEXT",
     "INTEGER_TEXT",
     "MISSING",
-    "NUMBER_TEXT",
     "double_text",
     "fold",
     "literal_pattern",

@@ -19,12 +19,6 @@ MISSING = "\\N"
 INTEGER_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
 # Optional sign, then '.' and an optional fraction: legacy integer text worth 0.
 BARE_FRACTION_TEXT = r"^[+-]?\.[0-9]*$"
-# Optional sign, then digits with an optional fraction, or a bare fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-# DECIMAL_TEXT with an optional exponent.
-NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Optional sign and digits only.
-DIGITS_TEXT = r"^[+-]?[0-9]+$"
 
 
 def as_column(c: Column | str) -> Column:

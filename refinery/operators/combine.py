@@ -50,3 +50,35 @@ def near_miss_keys(left: DataFrame, right: DataFrame, key: str, names: tuple[str
     a = a.withColumn("_folded", fold(names[0]))
     b = b.withColumn("_folded", fold(names[1]))
     return a.join(b, "_folded").where(F.col(names[0]) != F.col(names[1])).select(*names)
+
+
+def heaviest_keys(df: DataFrame, key: str, k: int) -> DataFrame:
+    """The ``k`` non-NULL keys holding the most rows: at most ``k`` rows, so safe to broadcast."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.orderBy(F.col("_rows").desc(), F.col(key).asc()).limit(k).select(key)
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, hot: DataFrame, salts: int = 32, how: str = "inner") -> DataFrame:
+    """Equi-join like :func:`enrich` that spreads the rows of known hot keys over ``salts`` tasks.
+
+    ``hot`` lists the hot keys (a bounded list, for example from
+    :func:`heaviest_keys`), so it is broadcast. Left rows of a hot key get a
+    salt from a hash of the whole row, which is deterministic, so a retried
+    task routes every row as before; the right rows of a hot key are repeated
+    once per salt. Every left row therefore meets each matching right row
+    exactly once, and other keys join as usual. ``how`` is ``"inner"`` or
+    ``"left"``.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    marks = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    salt = F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("long")
+    l = left.join(marks, key, "left").withColumn("_salt", salt)
+    spread = F.when(is_hot, F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).otherwise(
+        F.array(F.lit(0).cast("long"))
+    )
+    r = right.join(marks, key, "left").select(*right.columns, F.explode(spread).alias("_salt"))
+    joined = l.drop("_hot").join(r, [key, "_salt"], how)
+    return joined.select(*left.columns, *[c for c in right.columns if c != key])

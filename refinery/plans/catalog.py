@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from refinery.operators.clean import deduplicate, list_width, normalize, widen
+from refinery.operators.combine import heaviest_keys, salted_join
 
 TITLES = "title_basics"
 RATINGS = "title_ratings"
@@ -118,13 +119,19 @@ def to_silver_ratings(bronze: DataFrame) -> DataFrame:
     return deduplicate(clean_ratings(bronze))
 
 
-def to_gold(titles: DataFrame, ratings: DataFrame, how: str = "inner") -> DataFrame:
+def to_gold(titles: DataFrame, ratings: DataFrame, how: str = "inner", hot_keys: int = 0) -> DataFrame:
     """Gold: silver titles joined with silver ratings on the exact key.
 
     The key appears once, first; title columns follow, then rating columns.
     NULL keys never match; repeated keys on both sides multiply. ``how`` may
-    be ``"left"`` to keep unrated titles.
+    be ``"left"`` to keep unrated titles. With ``hot_keys > 0`` the rows of
+    the heaviest title keys are salted across tasks (see
+    :func:`refinery.operators.combine.salted_join`); otherwise adaptive
+    execution splits skewed partitions at run time.
     """
+    if hot_keys > 0:
+        hot = heaviest_keys(titles, KEY, hot_keys)
+        return salted_join(titles, ratings, KEY, hot, how=how)
     return titles.join(ratings, on=KEY, how=how)
 
 

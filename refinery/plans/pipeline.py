@@ -60,6 +60,7 @@ class RunConfig:
     documents: DocumentStore | None = None
     bronze_format: str = "parquet"
     genre_width: int | None = None
+    hot_keys: int = 0
 
 
 @dataclass
@@ -107,20 +108,21 @@ def read_bronze(spark: SparkSession, path: str, fmt: str, text_schema) -> DataFr
 
 
 def silver_to_gold(
-    titles: DataFrame, ratings: DataFrame, gold_path: str, reports_root: str
+    titles: DataFrame, ratings: DataFrame, gold_path: str, reports_root: str, hot_keys: int = 0
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Join silver tables into gold, write gold as headered CSV, and write the reports.
 
     The join runs once, for the CSV write: its row count and the correlation
     sums are observed on the rows as they are written, so gold is neither
     cached nor evaluated again. The observation sits in the write's final
-    stage, where a retried task's update counts once. Reports over silver
+    stage, where a retried task's update counts once. ``hot_keys`` salts the
+    heaviest title keys across tasks (see :func:`to_gold`). Reports over silver
     read the written silver columns they need. Every report lands as a small
     Parquet folder under ``reports_root`` and is returned read back from there.
     """
     spark = titles.sparkSession
     observation = Observation("gold")
-    gold = to_gold(titles, ratings)
+    gold = to_gold(titles, ratings, hot_keys=hot_keys)
     write_csv(gold.observe(observation, *gold_observations()), gold_path)
     reports = gold_observed_reports(spark, observation.get, titles.count())
     reports.update(silver_reports(titles, ratings))
@@ -147,7 +149,7 @@ def run(spark: SparkSession, config: RunConfig) -> RunResult:
     width = len(st.table.columns) - (len(silver_titles_schema(0).fields))
     titles = read_parquet(spark, config.silver_root, "titles", silver_titles_schema(width))
     ratings = read_parquet(spark, config.silver_root, "ratings", silver_ratings_schema())
-    steps = {"gold": lambda: silver_to_gold(titles, ratings, config.gold_path, config.reports_root)}
+    steps = {"gold": lambda: silver_to_gold(titles, ratings, config.gold_path, config.reports_root, config.hot_keys)}
     if config.documents is not None:
         store = config.documents
         for name, df in (("titles", titles), ("ratings", ratings)):
@@ -170,8 +172,16 @@ def read_gold(spark: SparkSession, gold_path: str, width: int) -> DataFrame:
     return read_csv(spark, gold_path, schema=gold_schema(width))
 
 
+# Heaviest title keys salted across tasks in the gold join of the standard run.
+SALTED_KEYS = 16
+
+
 def default_config(spark: SparkSession, root: str, with_documents: bool = True) -> RunConfig:
-    """A run over the raw Parquet tables under ``root`` writing to a fresh shared folder."""
+    """A run over the raw Parquet tables under ``root`` writing to a fresh shared folder.
+
+    The gold join salts the :data:`SALTED_KEYS` heaviest title keys: one
+    delivered programme can hold a large share of all rows.
+    """
     out = fresh_folder(spark, "run")
     store = DocumentStore(uri=f"{out}/documents", database="catalog", format="json") if with_documents else None
     return RunConfig(
@@ -181,6 +191,7 @@ def default_config(spark: SparkSession, root: str, with_documents: bool = True)
         gold_path=f"{out}/gold",
         reports_root=f"{out}/reports",
         documents=store,
+        hot_keys=SALTED_KEYS,
     )
 
 
@@ -200,7 +211,7 @@ def silver_to_gold_query(spark: SparkSession, root: str) -> DataFrame:
         }
     )
     titles, ratings = built["titles"], built["ratings"]
-    gold, _ = silver_to_gold(titles, ratings, f"{out}/gold", f"{out}/reports")
+    gold, _ = silver_to_gold(titles, ratings, f"{out}/gold", f"{out}/reports", hot_keys=SALTED_KEYS)
     return gold
 
 
