@@ -117,3 +117,45 @@ def test_documents_replace_collection(spark, scratch):
     back = read_documents(spark, scratch, "db", "ratings", first.schema, format="json").collect()
     assert_same_rows(back, second.collect())
     assert read_documents(spark, scratch, "db", "titles", first.schema, format="json").count() == 2
+
+
+def test_silver_csv_inference_matches_rule(spark):
+    import re
+
+    from conftest import data_dir
+    from refinery.plans.catalog import Tables
+    from refinery.plans.files import scan_silver_csv_inferred
+
+    root = os.path.join(data_dir(), "sf0.01")
+    silver = Tables(spark, root).silver_titles()
+    values = {c: [] for c in silver.columns}
+    for row in silver.collect():
+        for c in silver.columns:
+            v = row[c]
+            if v is not None and str(v) != "":
+                values[c].append(str(v))
+
+    def kind(vs):
+        if not vs:
+            return "string"
+        if all(re.fullmatch(r"[+-]?[0-9]+", v) and -(2**31) <= int(v) < 2**31 for v in vs):
+            return "int"
+        if all(re.fullmatch(r"[+-]?[0-9]+", v) and -(2**63) <= int(v) < 2**63 for v in vs):
+            return "bigint"
+        if all(re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v) for v in vs):
+            return "double"
+        return "string"
+
+    got = [(r.position, r.column_name, r.data_type) for r in scan_silver_csv_inferred(spark, root).collect()]
+    assert got == [(i + 1, c, kind(values[c])) for i, c in enumerate(silver.columns)]
+
+
+def test_schema_report_of_silver_titles(spark):
+    from conftest import data_dir
+    from refinery.plans.silver import schema_report_silver_titles
+
+    rows = [tuple(r) for r in schema_report_silver_titles(spark, os.path.join(data_dir(), "sf0.01")).collect()]
+    ints = {"isAdult", "startYear", "endYear", "runtimeMinutes"}
+    names = ["tconst", "titleType", "primaryTitle", "originalTitle", "isAdult", "startYear", "endYear", "runtimeMinutes"]
+    names += [f"genre_{i}" for i in range(1, 10)]
+    assert rows == [(i + 1, n, "int" if n in ints else "string", True) for i, n in enumerate(names)]
