@@ -76,6 +76,11 @@ def lengthen(df: DataFrame, key: str, prefix: str, value_name: str) -> DataFrame
     share a key each contribute, so output rows may repeat.
     """
     cols = positional_columns(df, prefix)
+    if not cols:
+        empty = F.lit(None)
+        return df.select(F.col(key), empty.cast("int").alias("position"), empty.cast("string").alias(value_name)).where(
+            F.lit(False)
+        )
     entries = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.col(c).alias(value_name)) for i, c in enumerate(cols)])
     return (
         df.select(F.col(key), F.inline(entries))
@@ -87,4 +92,6 @@ def lengthen(df: DataFrame, key: str, prefix: str, value_name: str) -> DataFrame
 def distinct_values(df: DataFrame, prefix: str) -> Column:
     """The distinct non-NULL values of the positional columns of a row, as an array."""
     cols = positional_columns(df, prefix)
+    if not cols:
+        return F.array().cast("array<string>")
     return F.array_distinct(F.array_compact(F.array(*[F.col(c) for c in cols])))

@@ -113,3 +113,12 @@ def test_typing_never_raises_under_ansi(ansi):
     out = df.select(parse_integral("v").alias("i"), parse_decimal("v").alias("d")).collect()
     assert [r.i for r in out] == [None, None, 0, 0, None, None]
     assert all(r.d is None for r in out)
+
+
+def test_lengthen_and_distinct_values_without_positions(spark):
+    from refinery.operators.clean import distinct_values
+
+    df = spark.createDataFrame([("k", None)], "k string, v string")
+    wide = widen(df, "v", "g_", ",")
+    assert lengthen(wide, "k", "g_", "g").collect() == []
+    assert wide.select(distinct_values(wide, "g_")).first()[0] == []
