@@ -83,19 +83,19 @@ def in_parallel(spark: SparkSession, steps: Mapping[str, Callable[[], object]],
         return {name: f.result() for name, f in futures.items()}
 
 
-def write_reports(reports: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
-    """Write each report as a small Parquet folder under ``root``; return them read back."""
-    spark = next(iter(reports.values())).sparkSession
+def _report_writer(name: str, report: DataFrame, root: str) -> Callable[[], DataFrame]:
+    def write() -> DataFrame:
+        path = f"{root.rstrip('/')}/{name}"
+        report.write.mode("overwrite").parquet(path)
+        return report.sparkSession.read.parquet(path)
 
-    def writer(name: str, report: DataFrame) -> Callable[[], DataFrame]:
-        def write() -> DataFrame:
-            path = f"{root.rstrip('/')}/{name}"
-            report.write.mode("overwrite").parquet(path)
-            return spark.read.parquet(path)
+    return write
 
-        return write
 
-    return in_parallel(spark, {name: writer(name, df) for name, df in reports.items()})
+def write_reports(reports: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write each report as a small Parquet folder under ``root``; return them read back."""
+    spark = next(iter(reports.values())).sparkSession
+    return in_parallel(spark, {name: _report_writer(name, df, root) for name, df in reports.items()})
 
 
 def read_bronze(spark: SparkSession, path: str, fmt: str, text_schema) -> DataFrame:
@@ -123,10 +123,18 @@ def silver_to_gold(
     spark = titles.sparkSession
     observation = Observation("gold")
     gold = to_gold(titles, ratings, hot_keys=hot_keys)
-    write_csv(gold.observe(observation, *gold_observations()), gold_path)
-    reports = gold_observed_reports(spark, observation.get, titles.count())
-    reports.update(silver_reports(titles, ratings))
-    return gold, write_reports(reports, reports_root)
+
+    def write_gold() -> dict[str, DataFrame]:
+        write_csv(gold.observe(observation, *gold_observations()), gold_path)
+        return gold_observed_reports(spark, observation.get, titles.count())
+
+    # Reports over silver do not wait for gold: they run beside its write.
+    steps = {"gold": write_gold}
+    steps.update({name: _report_writer(name, df, reports_root) for name, df in silver_reports(titles, ratings).items()})
+    done = in_parallel(spark, steps)
+    written = write_reports(done.pop("gold"), reports_root)
+    written.update(done)
+    return gold, written
 
 
 def run(spark: SparkSession, config: RunConfig) -> RunResult:
