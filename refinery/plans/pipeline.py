@@ -8,10 +8,8 @@ any point is repaired by running it again with the same configuration.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import inheritable_thread_target
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -27,6 +25,7 @@ from refinery.plans.catalog import (
     title_text_schema,
     to_gold,
 )
+from refinery.plans.concurrency import in_parallel
 from refinery.plans.gold import gold_observations, gold_observed_reports, silver_reports
 from refinery.plans.silver import build_silver_ratings, build_silver_titles
 from refinery.plans.workspace import fresh_folder
@@ -71,18 +70,6 @@ class RunResult:
     reports: dict[str, DataFrame]
 
 
-def in_parallel(spark: SparkSession, steps: Mapping[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
-    """Run independent steps as concurrent Spark jobs and return their results.
-
-    Small jobs leave most of a cluster idle; submitting independent ones
-    together overlaps them. Each thread inherits the caller's job group and
-    properties, so cancelling the caller's group also stops these jobs.
-    """
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(steps)))) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
 def _report_writer(name: str, report: DataFrame, root: str) -> Callable[[], DataFrame]:
     def write() -> DataFrame:
         path = f"{root.rstrip('/')}/{name}"

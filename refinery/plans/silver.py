@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from refinery.functions import MISSING, fold, split_list, typed
 from refinery.operators.clean import (
     deduplicate,
+    list_width,
     normalize,
     distinct_values,
     lengthen,
@@ -48,6 +49,7 @@ from refinery.plans.catalog import (
     clean_titles,
     with_tables,
 )
+from refinery.plans.concurrency import in_parallel
 from refinery.plans.workspace import fresh_folder
 from refinery.sources.files import read_parquet, write_parquet
 
@@ -62,8 +64,8 @@ class SilverOutput:
 
 
 def _one_pass_profile(bronze: DataFrame, cleaned: DataFrame, with_width: bool) -> dict:
-    """NULL counts before and after cleaning, the row count and the longest
-    list, from one aggregation over the raw rows (a single scan)."""
+    """NULL counts before and after cleaning, the row count and optionally the
+    longest list, from one aggregation over the raw rows (a single scan)."""
     raw_cols = list(bronze.columns)
     typed_cols = {c: typed(c, t) for c, t in (TITLE_TYPES if GENRES in raw_cols else RATING_TYPES).items()}
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -83,21 +85,31 @@ def build_silver_titles(bronze: DataFrame, root: str, width: int | None = None)
     """Clean, de-duplicate and widen raw titles; write Parquet to ``<root>/titles``.
 
     Reports: NULL counts before and after cleaning, the duplicate audit and
-    the longest genre list. The raw table is scanned once for the reports
-    and once for the write; silver is then read back, which cuts lineage.
+    the longest genre list. The longest list is found first with a scan of
+    the genres column alone; the profile of all columns and the silver write
+    then run as concurrent jobs. The written row count is observed on the
+    write, and silver is read back, which cuts lineage.
     """
     spark = bronze.sparkSession
     bronze = bronze.select(*TITLE_TYPES)
     cleaned = clean_titles(bronze)
-    prof = _one_pass_profile(bronze, cleaned, with_width=True)
-    n = max(1, int(prof["_width"])) if width is None else width
-    path, after = _write_counted(widen(deduplicate(cleaned), GENRES, GENRE_PREFIX, GENRE_SEPARATOR, n), root, "titles")
+    longest = list_width(cleaned, GENRES, GENRE_SEPARATOR)
+    n = max(1, longest) if width is None else width
+    silver = widen(deduplicate(cleaned), GENRES, GENRE_PREFIX, GENRE_SEPARATOR, n)
+    done = in_parallel(
+        spark,
+        {
+            "profile": lambda: _one_pass_profile(bronze, cleaned, with_width=False),
+            "write": lambda: _write_counted(silver, root, "titles"),
+        },
+    )
+    prof, (path, after) = done["profile"], done["write"]
     table = read_parquet(spark, root, "titles")
     reports = {
         "null_counts_bronze": _counts_frame(spark, prof, "raw_", list(bronze.columns)),
         "null_counts_cleaned": _counts_frame(spark, prof, "clean_", list(cleaned.columns)),
         "duplicate_audit": _audit_frame(spark, "titles", int(prof["_rows"]), after),
-        "max_genre_list_length": spark.createDataFrame([(int(prof["_width"]),)], "max_tokens int"),
+        "max_genre_list_length": spark.createDataFrame([(longest,)], "max_tokens int"),
     }
     return SilverOutput(table, path, reports)
 
@@ -106,12 +118,19 @@ def build_silver_ratings(bronze: DataFrame, root: str) -> SilverOutput:
     """Type and de-duplicate raw ratings; write Parquet to ``<root>/ratings``.
 
     Reports: NULL counts before and after typing, and the duplicate audit.
+    The profile and the write run as concurrent jobs.
     """
     spark = bronze.sparkSession
     bronze = bronze.select(*RATING_TYPES)
     cleaned = clean_ratings(bronze)
-    prof = _one_pass_profile(bronze, cleaned, with_width=False)
-    path, after = _write_counted(deduplicate(cleaned), root, "ratings")
+    done = in_parallel(
+        spark,
+        {
+            "profile": lambda: _one_pass_profile(bronze, cleaned, with_width=False),
+            "write": lambda: _write_counted(deduplicate(cleaned), root, "ratings"),
+        },
+    )
+    prof, (path, after) = done["profile"], done["write"]
     table = read_parquet(spark, root, "ratings")
     reports = {
         "null_counts_bronze": _counts_frame(spark, prof, "raw_", list(bronze.columns)),
