@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from refinery.functions import MISSING, fold, split_list, typed
 from refinery.operators.clean import (
     deduplicate,
-    list_width,
-    normalize,
     distinct_values,
     lengthen,
+    list_width,
+    normalize,
     token_count,
     widen,
 )
@@ -41,10 +41,10 @@ from refinery.plans.catalog import (
     KEY,
     RATING_TYPES,
     TITLE_TYPES,
-    Tables,
     CLEANED_RATINGS_SQL,
     CLEANED_TITLES_SQL,
     SQL_TYPED,
+    Tables,
     clean_ratings,
     clean_titles,
     with_tables,
@@ -63,16 +63,14 @@ class SilverOutput:
     reports: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def _one_pass_profile(bronze: DataFrame, cleaned: DataFrame, with_width: bool) -> dict:
-    """NULL counts before and after cleaning, the row count and optionally the
-    longest list, from one aggregation over the raw rows (a single scan)."""
+def _one_pass_profile(bronze: DataFrame, cleaned: DataFrame) -> dict:
+    """NULL counts before and after cleaning and the row count, from one
+    aggregation over the raw rows (a single scan)."""
     raw_cols = list(bronze.columns)
     typed_cols = {c: typed(c, t) for c, t in (TITLE_TYPES if GENRES in raw_cols else RATING_TYPES).items()}
     aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"raw_{c}") for c in raw_cols]
     aggs += [F.count_if(typed_cols[c].isNull()).alias(f"clean_{c}") for c in cleaned.columns]
-    if with_width:
-        aggs.append(F.coalesce(F.max(token_count(typed_cols[GENRES], GENRE_SEPARATOR)), F.lit(0)).alias("_width"))
     return bronze.agg(*aggs).first().asDict()
 
 
@@ -99,7 +97,7 @@ def build_silver_titles(bronze: DataFrame, root: str, width: int | None = None)
     done = in_parallel(
         spark,
         {
-            "profile": lambda: _one_pass_profile(bronze, cleaned, with_width=False),
+            "profile": lambda: _one_pass_profile(bronze, cleaned),
             "write": lambda: _write_counted(silver, root, "titles"),
         },
     )
@@ -126,7 +124,7 @@ def build_silver_ratings(bronze: DataFrame, root: str) -> SilverOutput:
     done = in_parallel(
         spark,
         {
-            "profile": lambda: _one_pass_profile(bronze, cleaned, with_width=False),
+            "profile": lambda: _one_pass_profile(bronze, cleaned),
             "write": lambda: _write_counted(deduplicate(cleaned), root, "ratings"),
         },
     )
