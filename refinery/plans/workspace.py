@@ -13,8 +13,12 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder, from the session.
+
+    ``spark.checkpoint.dir`` names it; a folder set on the context with
+    ``setCheckpointDir`` is used when the setting is absent.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set: name a folder shared by the cluster")
     return root.rstrip("/")
