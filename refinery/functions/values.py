@@ -22,6 +22,7 @@ BARE_FRACTION_TEXT = r"^[+-]?\.[0-9]*$"
 
 
 def as_column(c: Column | str) -> Column:
+    """A column given by name or already a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -56,29 +56,35 @@ def text_schema(names) -> T.StructType:
 
 
 def title_text_schema() -> T.StructType:
+    """Raw title columns, all text, in delivery order."""
     return text_schema(TITLE_TYPES)
 
 
 def rating_text_schema() -> T.StructType:
+    """Raw rating columns, all text, in delivery order."""
     return text_schema(RATING_TYPES)
 
 
 def silver_titles_schema(width: int) -> T.StructType:
+    """Silver titles with ``width`` positional genre columns."""
     fields = [T.StructField(n, _SPARK_TYPES[t], True) for n, t in TITLE_TYPES.items() if n != GENRES]
     fields += [T.StructField(f"{GENRE_PREFIX}{i + 1}", T.StringType(), True) for i in range(width)]
     return T.StructType(fields)
 
 
 def silver_ratings_schema() -> T.StructType:
+    """Silver ratings: key, double rating, int votes."""
     return T.StructType([T.StructField(n, _SPARK_TYPES[t], True) for n, t in RATING_TYPES.items()])
 
 
 def gold_schema(width: int) -> T.StructType:
+    """Gold: silver title columns followed by the rating columns."""
     ratings = [f for f in silver_ratings_schema().fields if f.name != KEY]
     return T.StructType(list(silver_titles_schema(width).fields) + ratings)
 
 
 def table_path(root: str, name: str) -> str:
+    """Where the raw table ``name`` is stored as Parquet under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

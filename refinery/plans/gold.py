@@ -74,47 +74,57 @@ def silver_to_gold_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def titles_left_join_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Gold keeping every silver title; unrated titles get NULL rating and votes."""
     return Tables(spark, root).gold(how="left")
 
 
 def unrated_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Silver title rows no silver rating matches (NULL keys included): the rows the inner join loses."""
     t = Tables(spark, root)
     return unmatched(t.silver_titles_first_genre(), t.silver_ratings(), KEY).select(KEY, "titleType", "primaryTitle", "startYear")
 
 
 def orphan_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rating rows whose key is NULL or matches no silver title."""
     t = Tables(spark, root)
     return unmatched(t.silver_ratings(), t.silver_titles(), KEY)
 
 
 def near_miss_keys_query(spark: SparkSession, root: str) -> DataFrame:
+    """Title and rating keys equal only after trimming spaces and ignoring case."""
     t = Tables(spark, root)
     return near_miss_keys(t.silver_titles(), t.silver_ratings(), KEY, ("title_key", "rating_key"))
 
 
 def join_row_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Silver title rows beside gold rows, exposing titles lost by the inner join and fan-out."""
     t = Tables(spark, root)
     titles = t.silver_titles_first_genre()
     return join_audit(titles, to_gold(titles, t.silver_ratings()))
 
 
 def gold_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson matrix of the six numeric gold columns, NULLs deleted pairwise."""
     return correlations(Tables(spark, root).gold_first_genre(), GOLD_NUMERIC)
 
 
 def correlation_by_title_type(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of rating and votes within each title type of gold."""
     return grouped_correlation(Tables(spark, root).gold_first_genre(), "titleType", "averageRating", "numVotes")
 
 
 def rating_by_first_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Gold rows, mean rating and total votes per first genre."""
     return _rating_summary(Tables(spark, root).gold_first_genre(), "genre_1")
 
 
 def rating_by_title_type(spark: SparkSession, root: str) -> DataFrame:
+    """Gold rows, mean rating and total votes per title type."""
     return _rating_summary(Tables(spark, root).gold_first_genre(), "titleType")
 
 
 def year_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Gold rows, mean rating and total votes per start year."""
     return _rating_summary(Tables(spark, root).gold_first_genre(), "startYear")
 
 
@@ -132,10 +142,12 @@ def _top_by_votes(per_title: DataFrame, k: int = 100) -> DataFrame:
 
 
 def rating_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Twenty-bin histogram of silver average ratings (the rating chart's bars)."""
     return histogram(Tables(spark, root).silver_ratings(), "averageRating", 20)
 
 
 def runtime_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Twenty-bin histogram of silver running times."""
     return histogram(Tables(spark, root).silver_titles_first_genre(), "runtimeMinutes", 20)
 
 
@@ -151,23 +163,28 @@ def votes_log_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_density(spark: SparkSession, root: str) -> DataFrame:
+    """Exact Gaussian density curve of silver ratings at 200 points, and its histogram scaling."""
     return density(Tables(spark, root).silver_ratings(), "averageRating", 200, 20)
 
 
 def approx_rating_density(spark: SparkSession, root: str) -> DataFrame:
+    """The rating density curve from linearly binned values, within 1% of the exact peak."""
     return density_binned(Tables(spark, root).silver_ratings(), "averageRating", 200, 20, tolerance=0.01)
 
 
 def year_box_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Quartiles and whiskers of start and end years over silver titles."""
     return box_summary(Tables(spark, root).silver_titles_first_genre(), YEAR_COLUMNS)
 
 
 def year_box_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Start and end years beyond the whiskers, with how many titles hold each."""
     out = box_outliers(Tables(spark, root).silver_titles_first_genre(), YEAR_COLUMNS)
     return out.select("column_name", F.col("value").cast("int"), "n")
 
 
 def runtime_box_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Quartiles and whiskers of running time within each title type."""
     box = box_summary(Tables(spark, root).silver_titles_first_genre(), ["runtimeMinutes"], by=["titleType"])
     return box.drop("column_name")
 

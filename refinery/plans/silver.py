@@ -174,34 +174,42 @@ def widen_genres_fixed_width(spark: SparkSession, root: str) -> DataFrame:
 
 
 def null_counts_bronze_titles(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs (empty fields) per raw title column; the missing marker is not NULL here."""
     return null_counts(Tables(spark, root).titles())
 
 
 def null_counts_cleaned_titles(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs per title column after typing, before de-duplication and widening."""
     return null_counts(clean_titles(Tables(spark, root).titles()))
 
 
 def null_counts_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs (empty fields) per raw rating column."""
     return null_counts(Tables(spark, root).ratings())
 
 
 def null_counts_silver_titles(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs per silver title column, positional genre columns included, in column order."""
     return null_counts_long(Tables(spark, root).silver_titles())
 
 
 def describe_bronze_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, deviation, minimum and maximum per raw title column, all text."""
     return describe(Tables(spark, root).titles())
 
 
 def describe_silver_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, deviation, minimum and maximum per silver title column."""
     return describe(Tables(spark, root).silver_titles())
 
 
 def describe_silver_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, deviation, minimum and maximum per silver rating column."""
     return describe(Tables(spark, root).silver_ratings())
 
 
 def schema_report_silver_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Position, name, type and nullability of each silver title column."""
     return schema_report(Tables(spark, root).silver_titles())
 
 
@@ -235,6 +243,7 @@ def max_genre_list_length(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_audit_query(spark: SparkSession, root: str) -> DataFrame:
+    """Rows before and after removing exact repeats, for typed titles and typed ratings."""
     t = Tables(spark, root)
     titles = duplicate_audit(clean_titles(t.titles())).select(F.lit("titles").alias("table_name"), "*")
     ratings = duplicate_audit(clean_ratings(t.ratings())).select(F.lit("ratings").alias("table_name"), "*")
@@ -242,6 +251,7 @@ def duplicate_audit_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def key_uniqueness_query(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct keys against total rows in each raw table."""
     t = Tables(spark, root)
     parts = [
         key_uniqueness(df, KEY).select(F.lit(name).alias("table_name"), "*")
@@ -251,6 +261,7 @@ def key_uniqueness_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct keys (within 5%) and exact rows of each raw table."""
     t = Tables(spark, root)
     parts = [
         approx_key_count(df, KEY).select(F.lit(name).alias("table_name"), "*")
@@ -260,6 +271,7 @@ def approx_distinct_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows at every layer: raw titles and ratings, silver titles and ratings, gold."""
     t = Tables(spark, root)
     titles, ratings = t.silver_titles_first_genre(), t.silver_ratings()
     gold = titles.join(ratings, KEY)
@@ -275,18 +287,22 @@ def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview_silver_titles(spark: SparkSession, root: str) -> DataFrame:
+    """The first twenty silver title rows, sorted by every column."""
     return preview(Tables(spark, root).silver_titles(), 20)
 
 
 def count_by_first_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Silver titles per first genre, largest groups first (the genre chart's bars)."""
     return value_counts(Tables(spark, root).silver_titles_first_genre(), "genre_1")
 
 
 def count_by_title_type(spark: SparkSession, root: str) -> DataFrame:
+    """Silver titles per title type, largest groups first (the type chart's bars)."""
     return value_counts(Tables(spark, root).silver_titles_first_genre(), "titleType")
 
 
 def conflicting_title_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Title keys that keep more than one differing row after exact repeats are removed."""
     silver = Tables(spark, root).silver_titles_first_genre()
     return (
         silver.where(F.col(KEY).isNotNull())
@@ -297,6 +313,7 @@ def conflicting_title_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def genre_exploded_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Silver titles per genre at any position, each row counted once per genre."""
     silver = Tables(spark, root).silver_titles()
     genres = silver.select(F.explode(distinct_values(silver, GENRE_PREFIX)).alias("genre"))
     return genres.groupBy("genre").agg(F.count(F.lit(1)).alias("titles"))
@@ -328,20 +345,24 @@ def genre_pair_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def title_genre_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Long form of the genre columns: one row per title row and filled position."""
     return lengthen(Tables(spark, root).silver_titles(), KEY, GENRE_PREFIX, "genre")
 
 
 def titles_per_start_year(spark: SparkSession, root: str) -> DataFrame:
+    """Silver titles per start year, NULL its own group."""
     return Tables(spark, root).silver_titles_first_genre().groupBy("startYear").agg(F.count(F.lit(1)).alias("titles"))
 
 
 def decade_by_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Silver titles with a start year, per decade and title type."""
     silver = Tables(spark, root).silver_titles_first_genre().where(F.col("startYear").isNotNull())
     decade = (F.floor(F.col("startYear") / 10) * 10).cast("int").alias("decade")
     return silver.groupBy(decade, "titleType").agg(F.count(F.lit(1)).alias("titles"))
 
 
 def series_run_length(spark: SparkSession, root: str) -> DataFrame:
+    """Series and mini-series per number of years run (end year minus start year)."""
     silver = Tables(spark, root).silver_titles_first_genre()
     series = silver.where(
         F.col("titleType").isin("tvSeries", "tvMiniSeries") & F.col("startYear").isNotNull() & F.col("endYear").isNotNull()
@@ -351,6 +372,7 @@ def series_run_length(spark: SparkSession, root: str) -> DataFrame:
 
 
 def original_title_differs_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per title type, the share of titles whose original title differs from the display title."""
     silver = Tables(spark, root).silver_titles_first_genre()
     differs = (
         F.col("primaryTitle").isNotNull() & F.col("originalTitle").isNotNull() & (F.col("primaryTitle") != F.col("originalTitle"))
@@ -373,6 +395,7 @@ def end_before_start_titles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_repeated_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The ten raw title keys with the most rows and their share, to expose skew before joins."""
     return top_counts(Tables(spark, root).titles(), KEY, 10)
 
 

@@ -138,6 +138,7 @@ def write_parquet(df: DataFrame, root: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read ``<root>/<name>``, with ``schema`` declared when given."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(f"{root.rstrip('/')}/{name}")
 
