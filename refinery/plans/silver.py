@@ -159,12 +159,12 @@ def _audit_frame(spark: SparkSession, name: str, before: int, after: int) -> Dat
 
 
 def bronze_to_silver_titles(spark: SparkSession, root: str) -> DataFrame:
-    """Silver titles, written to a fresh shared folder and read back."""
+    """Silver titles (typed, exact repeats removed, genres widened), written as Parquet with their reports and read back."""
     return build_silver_titles(Tables(spark, root).titles(), fresh_folder(spark, "silver")).table
 
 
 def bronze_to_silver_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """Silver ratings, written to a fresh shared folder and read back."""
+    """Silver ratings (typed, exact repeats removed), written as Parquet with their reports and read back."""
     return build_silver_ratings(Tables(spark, root).ratings(), fresh_folder(spark, "silver")).table
 
 
