@@ -66,8 +66,8 @@ def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
         .otherwise(guess)
     )
     counts = values.select(settled.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
-    # At most `bins` rows: gather them into one map, then list every bin from it.
-    # An input without values leaves the map empty and yields no rows.
+    # At most `bins` rows: gather them into one map, then list every bin from it,
+    # in order (one row exploded). No values leave the map empty: no rows.
     gathered = counts.agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("m"))
     return (
         gathered.where(F.size("m") > 0)
@@ -78,7 +78,6 @@ def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
             _edge(F.col("bin") + 1, low, width).alias("bin_end"),
             F.coalesce(F.col("m")[F.col("bin")], F.lit(0)).cast("bigint").alias("n"),
         )
-        .orderBy("bin")
     )
 
 
@@ -101,13 +100,18 @@ def _kernel_curve(weighted: DataFrame, stats: DataFrame, points: int, bins: int)
         .groupBy("point")
         .agg(F.sum(kernel).alias("k"))
     )
-    density = F.try_divide(F.col("k"), n * h * F.lit(math.sqrt(2 * math.pi)))
-    return sums.select(
+    # At most `points` rows: gather them into one map and list the grid in order.
+    gathered = sums.agg(F.map_from_entries(F.collect_list(F.struct("point", "k"))).alias("m"))
+    curve = gathered.where(F.size("m") > 0).select(
+        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"), "m"
+    )
+    density = F.try_divide(F.col("m")[F.col("point")], n * h * F.lit(math.sqrt(2 * math.pi)))
+    return curve.select(
         F.col("point").cast("int"),
         grid.alias("x"),
         density.alias("density"),
         (density * n * (hi - lo) / F.lit(bins)).alias("scaled_count"),
-    ).orderBy("point")
+    )
 
 
 def _curve_stats(values: DataFrame) -> DataFrame:
