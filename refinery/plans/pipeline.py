@@ -129,7 +129,7 @@ def run(spark: SparkSession, config: RunConfig) -> RunResult:
 
     Silver is read back by its own schema before the gold step, never by text
     inference. Returns the gold rows (the join over written silver) and every
-    report, silver and gold.
+    report, silver and gold, each also written under ``reports_root``.
     """
     titles_raw = read_bronze(spark, config.titles, config.bronze_format, title_text_schema())
     ratings_raw = read_bronze(spark, config.ratings, config.bronze_format, rating_text_schema())
@@ -151,10 +151,13 @@ def run(spark: SparkSession, config: RunConfig) -> RunResult:
             steps[f"documents_{name}"] = lambda df=df, name=name: write_documents(
                 df, store.uri, store.database, store.collections[name], store.format
             )
-    # Documents and gold both read the written silver tables, so they run together.
-    gold, gold_reps = in_parallel(spark, steps)["gold"]
-    reports = {f"titles_{k}": v for k, v in st.reports.items()}
-    reports.update({f"ratings_{k}": v for k, v in sr.reports.items()})
+    silver_reps = {f"titles_{k}": v for k, v in st.reports.items()}
+    silver_reps.update({f"ratings_{k}": v for k, v in sr.reports.items()})
+    steps["silver_reports"] = lambda: write_reports(silver_reps, config.reports_root)
+    # Documents, silver reports and gold all read what silver wrote, so they run together.
+    done = in_parallel(spark, steps)
+    gold, gold_reps = done["gold"]
+    reports = dict(done["silver_reports"])
     reports.update(gold_reps)
     return RunResult(titles, ratings, gold, reports)
 
