@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm import fertility, language, pieces
+from refinery.llm import fertility, language, pieces, toxicity
 from refinery.llm.texts import bucket_of, table
 
 
@@ -32,3 +32,11 @@ def language_identification(spark: SparkSession, root: str) -> DataFrame:
     held_out = bucket_of(F.col("doc_id"), 4) == 2
     found = language.identify(docs, language.learn(docs, ~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the documents is held out from learning."""
+    docs = table(spark, root, "documents")
+    held_out = bucket_of(F.col("doc_id"), 5) == 0
+    scored = toxicity.score(docs, toxicity.learn(docs, table(spark, root, "labels"), ~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
