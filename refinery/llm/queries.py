@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm import fertility, language, pieces, toxicity
+from refinery.llm import fertility, language, pieces, secrets, toxicity
 from refinery.llm.texts import bucket_of, table
 
 
@@ -40,3 +40,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = bucket_of(F.col("doc_id"), 5) == 0
     scored = toxicity.score(docs, toxicity.learn(docs, table(spark, root, "labels"), ~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def secret_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials of every document, each source being both repository and owner."""
+    return secrets.digests(secrets.scan(table(spark, root, "documents")))
