@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm import fertility, language, pieces, secrets, toxicity
+from refinery.llm import fertility, language, mixing, personal, pieces, secrets, toxicity
 from refinery.llm.texts import bucket_of, table
 
 
@@ -45,3 +45,14 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     """Credentials of every document, each source being both repository and owner."""
     return secrets.digests(secrets.scan(table(spark, root, "documents")))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words that the mix takes of every document, repeats counted, with its source's size and target."""
+    planned = mixing.plan(table(spark, root, "documents"))
+    return planned.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document: counts per kind, a digest of the strict spans and all spans."""
+    return personal.digests(personal.find(table(spark, root, "documents")))
