@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm import fertility, language, mixing, personal, pieces, secrets, toxicity
+from refinery.llm import fertility, language, mixing, personal, pieces, secrets, simhash, toxicity
 from refinery.llm.texts import bucket_of, table
 
 
@@ -56,3 +56,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data of every document: counts per kind, a digest of the strict spans and all spans."""
     return personal.digests(personal.find(table(spark, root, "documents")))
+
+
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    found = simhash.group(table(spark, root, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
