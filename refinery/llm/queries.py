@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm import fertility, language, mixing, personal, pieces, secrets, simhash, toxicity
+from refinery.llm import embeddings, fertility, language, mixing, personal, pieces, secrets, simhash, toxicity
 from refinery.llm.texts import bucket_of, table
 
 
@@ -62,3 +62,8 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.group(table(spark, root, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return embeddings.near_duplicates(table(spark, root, "embeddings"))
