@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ EMBEDDING = 8
 WINDOW = 192
 #: At most about this many labelled windows per language train the network.
 SAMPLE_PER_LANGUAGE = 1500
+#: Texts whose best language is less likely are rejected: about what four languages share if nothing speaks for one.
+LEAST_SCORE = 0.3
 #: The code for texts without a letter.
 UNDETERMINED = "und"
 
@@ -150,6 +153,18 @@ def learn(docs: DataFrame, usable: Column, per_language: int = SAMPLE_PER_LANGUA
     return train([r["piece"].encode()[:WINDOW] for r in sample], [r["lang"] for r in sample]) if sample else None
 
 
+def predict(network: ByteNetwork, tables: list[list[np.ndarray]], text: str | None) -> tuple[str, float]:
+    """Language and probability of a whole text; ``und`` and 0 if it has no letter."""
+    if not text or not any(map(str.isalpha, text)):
+        return UNDETERMINED, 0.0
+    rows = windows(text.encode())
+    total = np.zeros(len(network.languages))
+    for start in range(0, len(rows), 256):  # bounded memory for very long texts
+        total += probabilities(network, tables, rows[start : start + 256]).sum(axis=0)
+    best = int(total.argmax())
+    return network.languages[best], min(1.0, float(total[best] / len(rows)))
+
+
 def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     """Language and probability of every whole text, from its bytes alone.
 
@@ -160,17 +175,24 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
 
     def make():
         tables = network.tables() if network else []
+        return lambda key, text: (key, *(predict(network, tables, text) if network else (UNDETERMINED, 0.0)))
 
-        def work(key, text):
-            if not text or network is None or not any(map(str.isalpha, text)):
-                return key, UNDETERMINED, 0.0
-            rows = windows(text.encode())
-            total = np.zeros(len(network.languages))
-            for start in range(0, len(rows), 256):  # bounded memory for very long texts
-                total += probabilities(network, tables, rows[start : start + 256]).sum(axis=0)
-            best = int(total.argmax())
-            return key, network.languages[best], min(1.0, float(total[best] / len(rows)))
+    return map_texts(docs, [F.col("doc_id").cast("long"), F.col("text")], make, "doc_id long, lang_pred string, score double")
 
-        return work
 
-    return map_texts(docs, [F.col("doc_id").cast("long"), F.col("text")], make, "doc_id long, lang_pred string, score double")
+def keep_identified(docs: DataFrame, network: ByteNetwork | None, least: float = LEAST_SCORE) -> DataFrame:
+    """The rows of ``docs`` whose text has a language of at least this probability, with all their columns.
+
+    Without a network nothing can be rejected, and every row stays.
+    """
+    if network is None:
+        return docs
+    place = docs.columns.index("text")
+
+    def run(batches):
+        tables = network.tables()
+        for batch in batches:
+            scores = [predict(network, tables, text.as_py())[1] for text in batch.column(place)]
+            yield batch.filter(pa.array([s >= least for s in scores], type=pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

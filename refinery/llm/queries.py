@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm import embeddings, fertility, language, mixing, personal, pieces, secrets, simhash, toxicity
+from refinery.llm import embeddings, fertility, language, mixing, personal, pieces, secrets, simhash, substrings, toxicity
 from refinery.llm.texts import bucket_of, table
 
 
@@ -67,3 +67,8 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return embeddings.near_duplicates(table(spark, root, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words removed from every document as part of passages that repeat in the corpus."""
+    return substrings.digests(table(spark, root, "documents"))
