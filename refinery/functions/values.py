@@ -111,8 +111,8 @@ def _typed(c: Column, kind: str, marker: str) -> Column:
 
 
 def fold(c: Column | str) -> Column:
-    """Spaces trimmed at both ends and letters lower-cased, for near-match checks."""
-    return F.lower(F.trim(as_column(c)))
+    """White space of any kind trimmed at both ends and letters lower-cased, for near-match checks."""
+    return F.lower(F.regexp_replace(as_column(c), r"^\s+|\s+$", ""))
 
 
 # Characters with a meaning in Java regular expressions.

@@ -20,22 +20,37 @@ def enrich(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str
     return left.join(right, on=on, how=how)
 
 
-def join_audit(left: DataFrame, joined: DataFrame) -> DataFrame:
-    """One row: ``left_rows`` beside ``joined_rows``, exposing loss and fan-out.
+def join_audit(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """One row: ``left_rows`` beside ``joined_rows`` of an inner join on ``key``, exposing loss and fan-out.
 
-    Both sides are counted in one grouped aggregation over a union of
-    one-column projections; nothing is cross joined.
+    Rows are counted per key on each side and the counts joined, so no joined
+    row is built and a key of very many rows is one row in the join.
     """
-    both = left.select(F.lit(True).alias("_left")).unionByName(joined.select(F.lit(False).alias("_left")))
+    a, b = _key_counts(left, key, "_left"), _key_counts(right, key, "_right")
+    both = a.join(b, a[key] == b[key], "left")
     return both.agg(
-        F.count_if(F.col("_left")).alias("left_rows"),
-        F.count_if(~F.col("_left")).alias("joined_rows"),
+        F.coalesce(F.sum("_left"), F.lit(0)).alias("left_rows"),
+        F.coalesce(F.sum(F.col("_left") * F.col("_right")), F.lit(0)).alias("joined_rows"),
     )
 
 
-def unmatched(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Rows of ``left`` whose key is NULL or equals no key of ``right``."""
-    keys = right.select(key).where(F.col(key).isNotNull()).distinct()
+def joined_count(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """One row, ``joined_rows``: how many rows an inner join on ``key`` gives, without building them."""
+    return join_audit(left, right, key).select("joined_rows")
+
+
+def _key_counts(df: DataFrame, key: str, name: str) -> DataFrame:
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+
+
+def unmatched(left: DataFrame, right: DataFrame, key: str, distinct: bool = True) -> DataFrame:
+    """Rows of ``left`` whose key is NULL or equals no key of ``right``.
+
+    ``distinct`` reduces the right keys first: right where single keys repeat
+    very often there. Without it, Spark can split a key that repeats often on the left.
+    """
+    keys = right.select(key).where(F.col(key).isNotNull())
+    keys = keys.distinct() if distinct else keys
     return left.join(keys, on=key, how="left_anti").select(*left.columns)
 
 

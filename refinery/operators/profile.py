@@ -24,16 +24,12 @@ def row_count(df: DataFrame) -> DataFrame:
 
 
 def labelled_counts(tables: Mapping[str, DataFrame], label: str = "table_name", name: str = "row_count") -> DataFrame:
-    """Row counts of several tables in one job: one row per label.
-
-    The tables are unioned as one-column projections and counted in a single
-    grouped aggregation, so no table is scanned twice and nothing is joined.
-    """
-    parts = [df.select(F.lit(t).alias(label)) for t, df in tables.items()]
+    """Row counts of several tables in one job: one row per label, 0 for an empty table."""
+    parts = [df.agg(F.count(F.lit(1)).alias(name)).select(F.lit(t).alias(label), name) for t, df in tables.items()]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return union.groupBy(label).agg(F.count(F.lit(1)).alias(name))
+    return union
 
 
 def key_uniqueness(df: DataFrame, key: str) -> DataFrame:

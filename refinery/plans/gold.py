@@ -81,26 +81,25 @@ def titles_left_join_ratings(spark: SparkSession, root: str) -> DataFrame:
 def unrated_titles(spark: SparkSession, root: str) -> DataFrame:
     """Silver title rows no silver rating matches (NULL keys included): the rows the inner join loses."""
     t = Tables(spark, root)
-    return unmatched(t.silver_titles_first_genre(), t.silver_ratings(), KEY).select(KEY, "titleType", "primaryTitle", "startYear")
+    return unmatched(t.silver_titles_first_genre(), t.silver_ratings(), KEY, distinct=False).select(KEY, "titleType", "primaryTitle", "startYear")
 
 
 def orphan_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Silver rating rows whose key is NULL or matches no silver title."""
     t = Tables(spark, root)
-    return unmatched(t.silver_ratings(), t.silver_titles(), KEY)
+    return unmatched(t.silver_ratings(), t.silver_titles_first_genre(), KEY)
 
 
 def near_miss_keys_query(spark: SparkSession, root: str) -> DataFrame:
-    """Title and rating keys equal only after trimming spaces and ignoring case."""
+    """Title and rating keys equal only after trimming white space and ignoring case."""
     t = Tables(spark, root)
-    return near_miss_keys(t.silver_titles(), t.silver_ratings(), KEY, ("title_key", "rating_key"))
+    return near_miss_keys(t.silver_titles_first_genre(), t.silver_ratings(), KEY, ("title_key", "rating_key"))
 
 
 def join_row_audit(spark: SparkSession, root: str) -> DataFrame:
     """Silver title rows beside gold rows, exposing titles lost by the inner join and fan-out."""
     t = Tables(spark, root)
-    titles = t.silver_titles_first_genre()
-    return join_audit(titles, to_gold(titles, t.silver_ratings()))
+    return join_audit(t.silver_titles_first_genre(), t.silver_ratings(), KEY)
 
 
 def gold_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -130,9 +129,12 @@ def year_rating_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def top_voted_titles(spark: SparkSession, root: str) -> DataFrame:
     """The 100 rated titles with the most votes; a title's votes are its largest."""
-    gold = Tables(spark, root).gold_first_genre().where(F.col(KEY).isNotNull() & F.col("numVotes").isNotNull())
-    per_title = gold.groupBy(KEY).agg(F.max("numVotes").alias("numVotes"))
-    return _top_by_votes(per_title)
+    t = Tables(spark, root)
+    # One row per key on both sides of the join, so that no key is hot in it.
+    rated = t.silver_ratings().where(F.col(KEY).isNotNull() & F.col("numVotes").isNotNull())
+    most = rated.groupBy(KEY).agg(F.max("numVotes").alias("numVotes"))
+    titles = t.silver_titles_first_genre().select(KEY).distinct()
+    return _top_by_votes(most.join(titles, KEY, "left_semi"))
 
 
 def _top_by_votes(per_title: DataFrame, k: int = 100) -> DataFrame:

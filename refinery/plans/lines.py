@@ -6,16 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refinery.operators.lines import bad_lines, shape_audit
 from refinery.plans.catalog import Tables
+from refinery.plans.workspace import fresh_folder
+from refinery.sources.files import read_parquet, write_parquet
 
 
 def tsv_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines whose field count differs from their chunk's header, for quarantine."""
-    return bad_lines(Tables(spark, root).text_lines(), "\t")
+    """Lines whose field count differs from their chunk's header, kept in a quarantine folder."""
+    return _kept(bad_lines(Tables(spark, root).text_lines(), "\t"), "bad_lines")
 
 
 def tsv_row_shape_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per chunk: data, short, long, blank, quoted and carriage-return line counts."""
-    return shape_audit(Tables(spark, root).text_lines(), "\t")
+    return _kept(shape_audit(Tables(spark, root).text_lines(), "\t"), "row_shapes")
+
+
+def _kept(report: DataFrame, name: str) -> DataFrame:
+    """A report written to a folder of its own, beside the delivery's other outputs, and read back."""
+    folder = fresh_folder(report.sparkSession, "delivery")
+    write_parquet(report, folder, name)
+    return read_parquet(report.sparkSession, folder, name)
 
 
 # ---------------------------------------------------------------------------

@@ -27,11 +27,15 @@ from refinery.plans.catalog import (
 )
 from refinery.plans.concurrency import in_parallel
 from refinery.plans.gold import gold_observations, gold_observed_reports, silver_reports
-from refinery.plans.silver import build_silver_ratings, build_silver_titles
+from refinery.plans.silver import build_silver_ratings, build_silver_titles, quarantine_numbers
 from refinery.plans.workspace import fresh_folder
 from refinery.sources.files import read_csv, read_delimited, read_parquet, write_csv, write_documents
 
 
+# Heaviest title keys salted across tasks in the gold join, unless a run says otherwise.
+SALTED_KEYS = 16
+
+
 @dataclass(frozen=True)
 class DocumentStore:
     """Where silver tables go as documents: one collection per table.
@@ -59,7 +63,7 @@ class RunConfig:
     documents: DocumentStore | None = None
     bronze_format: str = "parquet"
     genre_width: int | None = None
-    hot_keys: int = 0
+    hot_keys: int = SALTED_KEYS
 
 
 @dataclass
@@ -97,11 +101,11 @@ def read_bronze(spark: SparkSession, path: str, fmt: str, text_schema) -> DataFr
 def silver_to_gold(
     titles: DataFrame, ratings: DataFrame, gold_path: str, reports_root: str, hot_keys: int = 0
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Join silver tables into gold, write gold as headered CSV, and write the reports.
+    """Join silver tables into gold, write gold as Parquet and headered CSV, and write the reports.
 
-    The join runs once, for the CSV write: its row count and the correlation
-    sums are observed on the rows as they are written, so gold is neither
-    cached nor evaluated again. The observation sits in the write's final
+    The join runs once, for the Parquet write to ``<gold_path>_table``: its row
+    count and the correlation sums are observed on the rows as they are written.
+    The CSV is made from that table, which is also what is returned. The observation sits in the write's final
     stage, where a retried task's update counts once. ``hot_keys`` salts the
     heaviest title keys across tasks (see :func:`to_gold`). Reports over silver
     read the written silver columns they need. Every report lands as a small
@@ -109,10 +113,12 @@ def silver_to_gold(
     """
     spark = titles.sparkSession
     observation = Observation("gold")
+    table = f"{gold_path.rstrip('/')}_table"
     gold = to_gold(titles, ratings, hot_keys=hot_keys)
 
     def write_gold() -> dict[str, DataFrame]:
-        write_csv(gold.observe(observation, *gold_observations()), gold_path)
+        gold.observe(observation, *gold_observations()).write.mode("overwrite").parquet(table)
+        write_csv(spark.read.parquet(table), gold_path)
         return gold_observed_reports(spark, observation.get, titles.count())
 
     # Reports over silver do not wait for gold: they run beside its write.
@@ -121,14 +127,14 @@ def silver_to_gold(
     done = in_parallel(spark, steps)
     written = write_reports(done.pop("gold"), reports_root)
     written.update(done)
-    return gold, written
+    return spark.read.parquet(table), written
 
 
 def run(spark: SparkSession, config: RunConfig) -> RunResult:
     """Raw tables to silver (Parquet, optionally documents) to gold (CSV), with reports.
 
     Silver is read back by its own schema before the gold step, never by text
-    inference. Returns the gold rows (the join over written silver) and every
+    inference. Unreadable numbers are kept beside silver. Returns gold as written and every
     report, silver and gold, each also written under ``reports_root``.
     """
     titles_raw = read_bronze(spark, config.titles, config.bronze_format, title_text_schema())
@@ -153,6 +159,7 @@ def run(spark: SparkSession, config: RunConfig) -> RunResult:
             )
     silver_reps = {f"titles_{k}": v for k, v in st.reports.items()}
     silver_reps.update({f"ratings_{k}": v for k, v in sr.reports.items()})
+    steps["invalid_numbers"] = lambda: quarantine_numbers(titles_raw, ratings_raw, config.silver_root)
     steps["silver_reports"] = lambda: write_reports(silver_reps, config.reports_root)
     # Documents, silver reports and gold all read what silver wrote, so they run together.
     done = in_parallel(spark, steps)
@@ -170,10 +177,6 @@ def read_gold(spark: SparkSession, gold_path: str, width: int) -> DataFrame:
     return read_csv(spark, gold_path, schema=gold_schema(width))
 
 
-# Heaviest title keys salted across tasks in the gold join of the standard run.
-SALTED_KEYS = 16
-
-
 def default_config(spark: SparkSession, root: str, with_documents: bool = True) -> RunConfig:
     """A run over the raw Parquet tables under ``root`` writing to a fresh shared folder.
 
@@ -189,7 +192,6 @@ def default_config(spark: SparkSession, root: str, with_documents: bool = True)
         gold_path=f"{out}/gold",
         reports_root=f"{out}/reports",
         documents=store,
-        hot_keys=SALTED_KEYS,
     )
 
 

@@ -16,11 +16,11 @@ from refinery.operators.clean import (
     deduplicate,
     distinct_values,
     lengthen,
-    list_width,
     normalize,
     token_count,
     widen,
 )
+from refinery.operators.combine import joined_count
 from refinery.operators.profile import (
     approx_key_count,
     describe,
@@ -69,6 +69,8 @@ def _one_pass_profile(bronze: DataFrame, cleaned: DataFrame) -> dict:
     raw_cols = list(bronze.columns)
     typed_cols = {c: typed(c, t) for c, t in (TITLE_TYPES if GENRES in raw_cols else RATING_TYPES).items()}
     aggs = [F.count(F.lit(1)).alias("_rows")]
+    if GENRES in raw_cols:
+        aggs.append(F.max(F.size(split_list(typed_cols[GENRES], GENRE_SEPARATOR))).alias("_longest"))
     aggs += [F.count_if(F.col(c).isNull()).alias(f"raw_{c}") for c in raw_cols]
     aggs += [F.count_if(typed_cols[c].isNull()).alias(f"clean_{c}") for c in cleaned.columns]
     return bronze.agg(*aggs).first().asDict()
@@ -83,25 +85,21 @@ def build_silver_titles(bronze: DataFrame, root: str, width: int | None = None)
     """Clean, de-duplicate and widen raw titles; write Parquet to ``<root>/titles``.
 
     Reports: NULL counts before and after cleaning, the duplicate audit and
-    the longest genre list. The longest list is found first with a scan of
-    the genres column alone; the profile of all columns and the silver write
-    then run as concurrent jobs. The written row count is observed on the
+    the longest genre list. One pass profiles the raw rows and finds the longest
+    list, which sets the number of genre columns; a second one writes silver.
+    ``width`` asks for more columns than that, never fewer: a smaller one is an
+    error, as genres would be lost. The written row count is observed on the
     write, and silver is read back, which cuts lineage.
     """
     spark = bronze.sparkSession
     bronze = bronze.select(*TITLE_TYPES)
     cleaned = clean_titles(bronze)
-    longest = list_width(cleaned, GENRES, GENRE_SEPARATOR)
-    n = max(1, longest) if width is None else width
-    silver = widen(deduplicate(cleaned), GENRES, GENRE_PREFIX, GENRE_SEPARATOR, n)
-    done = in_parallel(
-        spark,
-        {
-            "profile": lambda: _one_pass_profile(bronze, cleaned),
-            "write": lambda: _write_counted(silver, root, "titles"),
-        },
-    )
-    prof, (path, after) = done["profile"], done["write"]
+    prof = _one_pass_profile(bronze, cleaned)
+    longest = max(0, prof["_longest"] or 0)
+    if width is not None and width < longest:
+        raise ValueError(f"{width} genre columns can't hold the longest genre list, which has {longest} genres")
+    silver = widen(deduplicate(cleaned), GENRES, GENRE_PREFIX, GENRE_SEPARATOR, width or max(1, longest))
+    path, after = _write_counted(silver, root, "titles")
     table = read_parquet(spark, root, "titles")
     reports = {
         "null_counts_bronze": _counts_frame(spark, prof, "raw_", list(bronze.columns)),
@@ -158,14 +156,26 @@ def _audit_frame(spark: SparkSession, name: str, before: int, after: int) -> Dat
 # Registered queries over raw and silver tables. Each takes (spark, root).
 
 
+def write_silver_reports(built: SilverOutput, root: str, name: str) -> None:
+    """Write a silver table's reports beside it, to ``<root>/reports/<name>_<report>``."""
+    for report, df in built.reports.items():
+        write_parquet(df, f"{root}/reports", f"{name}_{report}")
+
+
 def bronze_to_silver_titles(spark: SparkSession, root: str) -> DataFrame:
     """Silver titles (typed, exact repeats removed, genres widened), written as Parquet with their reports and read back."""
-    return build_silver_titles(Tables(spark, root).titles(), fresh_folder(spark, "silver")).table
+    out = fresh_folder(spark, "silver")
+    built = build_silver_titles(Tables(spark, root).titles(), out)
+    write_silver_reports(built, out, "titles")
+    return built.table
 
 
 def bronze_to_silver_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Silver ratings (typed, exact repeats removed), written as Parquet with their reports and read back."""
-    return build_silver_ratings(Tables(spark, root).ratings(), fresh_folder(spark, "silver")).table
+    out = fresh_folder(spark, "silver")
+    built = build_silver_ratings(Tables(spark, root).ratings(), out)
+    write_silver_reports(built, out, "ratings")
+    return built.table
 
 
 def widen_genres_fixed_width(spark: SparkSession, root: str) -> DataFrame:
@@ -274,16 +284,9 @@ def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows at every layer: raw titles and ratings, silver titles and ratings, gold."""
     t = Tables(spark, root)
     titles, ratings = t.silver_titles_first_genre(), t.silver_ratings()
-    gold = titles.join(ratings, KEY)
-    return labelled_counts(
-        {
-            "bronze_titles": t.titles(),
-            "bronze_ratings": t.ratings(),
-            "silver_titles": titles,
-            "silver_ratings": ratings,
-            "gold": gold,
-        }
-    )
+    layers = {"bronze_titles": t.titles(), "bronze_ratings": t.ratings(), "silver_titles": titles, "silver_ratings": ratings}
+    gold = joined_count(titles, ratings, KEY).select(F.lit("gold").alias("table_name"), F.col("joined_rows").alias("row_count"))
+    return labelled_counts(layers).unionByName(gold)
 
 
 def preview_silver_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -420,17 +423,19 @@ def category_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invalid_numeric_values(spark: SparkSession, root: str) -> DataFrame:
-    """Raw numeric values that are neither missing markers nor readable numbers.
+    """Raw numeric values that are neither missing markers nor readable numbers, kept in a quarantine folder."""
+    t = Tables(spark, root)
+    return quarantine_numbers(t.titles(), t.ratings(), fresh_folder(spark, "silver"))
+
+
+def quarantine_numbers(titles: DataFrame, ratings: DataFrame, silver_root: str) -> DataFrame:
+    """Write unreadable numeric values to ``<silver_root>/invalid_numbers`` and return them read back.
 
     A narrow projection per table, no shuffle: each listed column becomes
     ``(table_name, column_name, tconst, raw_value)`` rows where typing gives NULL.
     """
-    t = Tables(spark, root)
     parts = []
-    for name, df, types in (
-        ("title_basics", t.titles(), TITLE_TYPES),
-        ("title_ratings", t.ratings(), RATING_TYPES),
-    ):
+    for name, df, types in (("title_basics", titles, TITLE_TYPES), ("title_ratings", ratings, RATING_TYPES)):
         numeric = [c for c, k in types.items() if k != "string"]
         entries = F.array(
             *[
@@ -442,7 +447,8 @@ def invalid_numeric_values(spark: SparkSession, root: str) -> DataFrame:
             F.col("raw_value").isNotNull() & (F.col("raw_value") != MISSING) & F.col("bad")
         )
         parts.append(rows.select(F.lit(name).alias("table_name"), "column_name", "tconst", "raw_value"))
-    return parts[0].unionByName(parts[1])
+    write_parquet(parts[0].unionByName(parts[1]), silver_root, "invalid_numbers")
+    return read_parquet(titles.sparkSession, silver_root, "invalid_numbers")
 
 
 # ---------------------------------------------------------------------------

@@ -28,6 +28,7 @@ def read_delimited(
     header: bool = True,
     quote: str | None = None,
     infer: bool = False,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Read headered delimited text.
 
@@ -37,11 +38,13 @@ def read_delimited(
     turns quoting off for tab-separated input (free text may hold stray
     double quotes) and keeps the CSV quote ``"`` otherwise. ``infer=True``
     types the text columns with :func:`infer_types` over all of the data.
-    Line 1 of every file is its header.
+    Line 1 of every file is its header. ``line_breaks`` lets quoted values hold
+    line breaks; a file is then read by one task, so it suits files of moderate size.
     """
     if quote is None:
         quote = "" if sep == "\t" else '"'
     reader = spark.read.option("header", header).option("sep", sep).option("quote", quote).option("mode", "PERMISSIVE")
+    reader = reader.option("multiLine", line_breaks)
     if quote == '"':
         reader = reader.option("escape", '"')
     if schema is not None:
@@ -127,7 +130,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     With ``schema`` the types are declared; otherwise values are text unless
     ``infer`` asks for :func:`infer_types` over the whole folder.
     """
-    return read_delimited(spark, path, sep=",", schema=schema, quote='"', infer=infer)
+    return read_delimited(spark, path, sep=",", schema=schema, quote='"', infer=infer, line_breaks=True)
 
 
 def write_parquet(df: DataFrame, root: str, name: str) -> str:

@@ -80,7 +80,7 @@ def test_gold_rows_and_join_audit(tables):
     st, sr = to_silver_titles(titles), to_silver_ratings(ratings)
     gold = to_gold(st, sr)
     assert sorted(r.tconst for r in gold.collect()) == ["t01", "t02", "t03", "t04", "t05", "t07", "t09"]
-    audit = join_audit(st, gold).first()
+    audit = join_audit(st, sr, "tconst").first()
     assert (audit.left_rows, audit.joined_rows) == (10, 7)
     assert gold.columns[0] == "tconst" and gold.columns[-2:] == ["averageRating", "numVotes"]
 
