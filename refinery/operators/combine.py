@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery.functions import fold
@@ -73,6 +73,21 @@ def heaviest_keys(df: DataFrame, key: str, k: int) -> DataFrame:
     return counts.orderBy(F.col("_rows").desc(), F.col(key).asc()).limit(k).select(key)
 
 
+def heaviest_versions(df: DataFrame, key: str, k: int = 10) -> DataFrame:
+    """The ``k`` non-NULL keys with the most distinct rows: ``rank``, the key, ``rows``, ``versions`` and ``share``.
+
+    ``share`` is a key's part of all distinct rows, those with a NULL key
+    included. Equal rows collapse before the shuffle, so copies of a hot key cost little.
+    """
+    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    keys = versions.groupBy(key).agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
+    total = keys.agg(F.sum("versions").alias("n")).first()["n"]
+    order = [F.col("versions").desc(), F.col("rows").desc(), F.col(key)]
+    top = keys.where(F.col(key).isNotNull()).orderBy(*order).limit(k)
+    rank = F.row_number().over(Window.orderBy(*order)).cast("int")
+    return top.select(rank.alias("rank"), key, "rows", "versions", (F.col("versions") / F.lit(total)).alias("share"))
+
+
 def salted_join(left: DataFrame, right: DataFrame, key: str, hot: DataFrame, salts: int = 32, how: str = "inner") -> DataFrame:
     """Equi-join like :func:`enrich` that spreads the rows of known hot keys over ``salts`` tasks.
 

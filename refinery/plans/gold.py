@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refinery.operators.combine import join_audit, near_miss_keys, unmatched
+from refinery.operators.combine import heaviest_versions, join_audit, near_miss_keys, unmatched
 from refinery.operators.stats import (
     approx_quantiles_long,
     approx_quartiles,
@@ -20,7 +20,7 @@ from refinery.operators.stats import (
     histogram,
     value_counts,
 )
-from refinery.plans.catalog import GOLD_NUMERIC, KEY, LEFT_GOLD_SQL, Tables, to_gold, with_tables
+from refinery.plans.catalog import GOLD_NUMERIC, KEY, LEFT_GOLD_SQL, Tables, clean_ratings, clean_titles, to_gold, with_tables
 
 YEAR_COLUMNS = ["startYear", "endYear"]
 
@@ -143,6 +143,30 @@ def _top_by_votes(per_title: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*keys)).cast("int").alias("rank"), KEY, "numVotes")
 
 
+def top_weighted_titles(spark: SparkSession, root: str) -> DataFrame:
+    """The 250 best-rated titles, each rating pulled toward the overall mean the fewer votes it has.
+
+    A title counts once, with its rating of most votes. A thousand imagined
+    votes at the mean keep titles that few people rated from leading the list.
+    """
+    t = Tables(spark, root)
+    rated = t.silver_ratings().where(F.col(KEY).isNotNull() & F.col("averageRating").between(1, 10) & (F.col("numVotes") >= 1))
+    best = rated.groupBy(KEY).agg(F.max(F.struct("numVotes", "averageRating")).alias("best")).select(KEY, "best.*")
+    best = best.join(t.silver_titles_first_genre().select(KEY).distinct(), KEY, "left_semi")
+    mean = best.agg(F.avg("averageRating").alias("mean")).first()["mean"]
+    score = (F.col("numVotes") * F.col("averageRating") + F.lit(1000.0) * F.lit(mean)) / (F.col("numVotes") + 1000)
+    order = [F.col("score").desc(), F.col("numVotes").desc(), F.col(KEY)]
+    top = best.withColumn("score", score).orderBy(*order).limit(250)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), KEY, "score", "averageRating", "numVotes")
+
+
+def hot_key_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct versions and share of the ten heaviest keys on both sides of the gold join."""
+    t = Tables(spark, root)
+    titles = heaviest_versions(clean_titles(t.titles()), KEY).select(F.lit("titles").alias("table_name"), "*")
+    return titles.unionByName(heaviest_versions(clean_ratings(t.ratings()), KEY).select(F.lit("ratings").alias("table_name"), "*"))
+
+
 def rating_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Twenty-bin histogram of silver average ratings (the rating chart's bars)."""
     return histogram(Tables(spark, root).silver_ratings(), "averageRating", 20)
