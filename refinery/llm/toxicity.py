@@ -31,7 +31,8 @@ SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine i
 DISGUISES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i", "*": None, ".": None, "-": None})
 LETTERS = re.compile(r"[^\W\d_]+")
 CAPITALS = re.compile(r"[A-ZÀ-ÖØ-Þ]")
-DISGUISED = re.compile(r"[^\W\d_]+(?:[0-9@$*!.-]+[^\W\d_]+)+")
+#: Matches start only where a run of letters starts, so a long run is read once.
+DISGUISED = re.compile(r"(?<![^\W\d_])[^\W\d_]++(?:[0-9@$*!.-]++[^\W\d_]++)++")
 FEATURES = (
     "words per text (log)", "lexicon density", "stem density", "weight density", "heaviest term", "near second person",
     "capitals", "exclamations", "other punctuation", "disguised terms", "distinct terms",
