@@ -157,8 +157,9 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = S
         return None
     hashed = F.pmod(F.xxhash64("doc_id", F.lit("toxicity sample")), F.lit(1_000_000)) / 1e6
     share = F.when(F.col("toxic") == 1, per_class / sizes[1]).otherwise(per_class / sizes[0])
-    sample = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(chosen.where(hashed < share), "doc_id")
-    sample = written(sample, "toxicity-sample")
+    # The sample's ids are few whatever the table's size, so they go to the texts and not the texts to them.
+    drawn = F.broadcast(written(chosen.where(hashed < share), "toxicity-drawn"))
+    sample = written(docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(drawn, "doc_id"), "toxicity-sample")
     lexicon = learn_lexicon(sample)
 
     def make():
