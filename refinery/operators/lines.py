@@ -67,16 +67,22 @@ def shape_audit(lines: DataFrame, sep: str = "\t") -> DataFrame:
     )
 
 
-def bad_lines(lines: DataFrame, sep: str = "\t") -> DataFrame:
+def header_widths(lines: DataFrame, sep: str = "\t") -> DataFrame:
+    """``(chunk, expected)``: the field count of each chunk's header."""
+    return _shaped(lines, sep).where("is_header").select("chunk", F.col("fields").alias("expected"))
+
+
+def bad_lines(lines: DataFrame, sep: str = "\t", headers: DataFrame | None = None) -> DataFrame:
     """Data lines whose field count differs from their chunk's header.
 
     ``(chunk, line_no, fields, expected, line)`` with the carriage return
-    removed. Blank lines are not data and are not listed. The header counts
-    (one row per chunk) are joined to the lines; adaptive execution
-    broadcasts them when small and splits a hot chunk otherwise.
+    removed. Blank lines are not data and are not listed. ``headers`` may hold
+    the result of :func:`header_widths` as a stored table: Spark then knows its
+    size before it reads a line, and broadcasts it when small instead of
+    shuffling all lines.
     """
     shaped = _shaped(lines, sep)
-    headers = shaped.where("is_header").select("chunk", F.col("fields").alias("expected"))
+    headers = header_widths(lines, sep) if headers is None else headers
     return (
         shaped.where("is_data")
         .join(headers, "chunk")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refinery.operators.lines import bad_lines, shape_audit
+from refinery.operators.lines import bad_lines, header_widths, shape_audit
 from refinery.plans.catalog import Tables
 from refinery.plans.workspace import fresh_folder
 from refinery.sources.files import read_parquet, write_parquet
@@ -12,7 +12,9 @@ from refinery.sources.files import read_parquet, write_parquet
 
 def tsv_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines whose field count differs from their chunk's header, kept in a quarantine folder."""
-    return _kept(bad_lines(Tables(spark, root).text_lines(), "\t"), "bad_lines")
+    lines = Tables(spark, root).text_lines()
+    headers = _kept(header_widths(lines, "\t"), "header_widths")
+    return _kept(bad_lines(lines, "\t", headers), "bad_lines")
 
 
 def tsv_row_shape_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from refinery.operators.profile import describe, key_uniqueness, schema_report
 from refinery.plans.catalog import (
+    KEY,
     RATINGS,
     TITLES,
     Tables,
@@ -135,7 +136,8 @@ def run(spark: SparkSession, config: RunConfig) -> RunResult:
 
     Silver is read back by its own schema before the gold step, never by text
     inference. Unreadable numbers are kept beside silver. Returns gold as written and every
-    report, silver and gold, each also written under ``reports_root``.
+    report, silver and gold, each also written under ``reports_root``. Both tables are
+    profiled: NULL counts and key uniqueness as delivered, summary and schema of silver.
     """
     titles_raw = read_bronze(spark, config.titles, config.bronze_format, title_text_schema())
     ratings_raw = read_bronze(spark, config.ratings, config.bronze_format, rating_text_schema())
@@ -159,6 +161,10 @@ def run(spark: SparkSession, config: RunConfig) -> RunResult:
             )
     silver_reps = {f"titles_{k}": v for k, v in st.reports.items()}
     silver_reps.update({f"ratings_{k}": v for k, v in sr.reports.items()})
+    for name, raw, table in (("titles", titles_raw, titles), ("ratings", ratings_raw, ratings)):
+        silver_reps[f"{name}_key_uniqueness"] = key_uniqueness(raw, KEY)
+        silver_reps[f"{name}_summary"] = describe(table)
+        silver_reps[f"{name}_schema"] = schema_report(table)
     steps["invalid_numbers"] = lambda: quarantine_numbers(titles_raw, ratings_raw, config.silver_root)
     steps["silver_reports"] = lambda: write_reports(silver_reps, config.reports_root)
     # Documents, silver reports and gold all read what silver wrote, so they run together.

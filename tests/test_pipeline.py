@@ -25,6 +25,8 @@ REPORTS = {
     "titles_null_counts_cleaned": silver.null_counts_cleaned_titles,
     "ratings_null_counts_bronze": silver.null_counts_ratings,
     "titles_max_genre_list_length": silver.max_genre_list_length,
+    "titles_summary": silver.describe_silver_titles,
+    "ratings_summary": silver.describe_silver_ratings,
 }
 
 
@@ -56,6 +58,13 @@ def test_duplicate_audit_reports(spark, finished):
         assert (row.rows_before, row.rows_after, row.has_duplicates) == expected[table]
 
 
+def test_key_and_schema_reports(spark, finished):
+    root, _, result = finished
+    expected = [tuple(r)[1:] for r in silver.key_uniqueness_query(spark, root).orderBy("table_name").collect()]
+    assert [tuple(result.reports[f"{table}_key_uniqueness"].first()) for table in ("titles", "ratings")] == expected
+    assert [r.column_name for r in result.reports["titles_schema"].orderBy("position").collect()] == result.silver_titles.columns
+
+
 def test_outputs_and_rerun(spark, finished):
     root, config, result = finished
     gold_rows = gold.silver_to_gold_rows(spark, root).collect()
