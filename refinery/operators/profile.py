@@ -135,6 +135,33 @@ def describe(df: DataFrame) -> DataFrame:
     )
 
 
+def column_profile(df: DataFrame, table_name: str, key: str) -> DataFrame:
+    """Schema, missing values, key uniqueness and summary of a table, one row per column.
+
+    ``distinct_keys`` counts the distinct non-NULL values of ``key`` and is NULL
+    for other columns; the rest is as in :func:`describe`. An empty table gives
+    its rows with counts 0.
+    """
+    total, keys = df.agg(F.count(F.lit(1)), F.count_distinct(F.col(key))).first()
+    column = F.col("column_name")
+    names = F.array(*[F.lit(f.name) for f in df.schema.fields])
+    kinds = F.array(*[F.lit(f.dataType.simpleString()) for f in df.schema.fields])
+    position = F.array_position(names, column).cast("int")
+    return describe(df).select(
+        F.lit(table_name).alias("table_name"),
+        position.alias("position"),
+        column,
+        F.element_at(kinds, position).alias("data_type"),
+        F.lit(total).cast("bigint").alias("total_rows"),
+        (F.lit(total) - F.col("n")).cast("bigint").alias("nulls"),
+        F.when(column == key, F.lit(keys)).cast("bigint").alias("distinct_keys"),
+        "mean",
+        "stddev",
+        "min",
+        "max",
+    )
+
+
 def duplicate_audit(df: DataFrame) -> DataFrame:
     """One row: ``rows_before``, ``rows_after`` exact de-duplication, ``has_duplicates``.
 

@@ -18,6 +18,8 @@ TITLES = "title_basics"
 RATINGS = "title_ratings"
 TEXT_LINES = "tsv_lines"
 RATING_DUMPS = "rating_dumps"
+TITLE_UPDATES = "title_updates"
+RATING_UPDATES = "rating_updates"
 
 KEY = "tconst"
 GENRES = "genres"

@@ -8,12 +8,15 @@ any point is repaired by running it again with the same configuration.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from refinery.operators.profile import describe, key_uniqueness, schema_report
+from refinery.operators.clean import positional_columns
+from refinery.operators.profile import column_profile, describe, key_uniqueness, schema_report
 from refinery.plans.catalog import (
+    GENRE_PREFIX,
+    GOLD_SQL,
     KEY,
     RATINGS,
     TITLES,
@@ -28,9 +31,9 @@ from refinery.plans.catalog import (
 )
 from refinery.plans.concurrency import in_parallel
 from refinery.plans.gold import gold_observations, gold_observed_reports, silver_reports
-from refinery.plans.silver import build_silver_ratings, build_silver_titles, quarantine_numbers
+from refinery.plans.silver import SilverOutput, build_silver_ratings, build_silver_titles, quarantine_numbers, read_silver
 from refinery.plans.workspace import fresh_folder
-from refinery.sources.files import read_csv, read_delimited, read_parquet, write_csv, write_documents
+from refinery.sources.files import read_csv, read_delimited, read_parquet, write_csv, write_documents, write_parquet
 
 
 # Heaviest title keys salted across tasks in the gold join, unless a run says otherwise.
@@ -54,7 +57,11 @@ class DocumentStore:
 
 @dataclass(frozen=True)
 class RunConfig:
-    """Inputs and output locations of one run. Paths are any Hadoop URI."""
+    """Inputs and output locations of one run. Paths are any Hadoop URI.
+
+    ``silver_format`` is ``"parquet"`` or ``"csv"``; as CSV, empty strings of
+    silver are read back as NULL. ``least_genres`` pads the genre columns.
+    """
 
     titles: str
     ratings: str
@@ -64,6 +71,8 @@ class RunConfig:
     documents: DocumentStore | None = None
     bronze_format: str = "parquet"
     genre_width: int | None = None
+    least_genres: int = 1
+    silver_format: str = "parquet"
     hot_keys: int = SALTED_KEYS
 
 
@@ -131,27 +140,57 @@ def silver_to_gold(
     return spark.read.parquet(table), written
 
 
+def _raw_tables(spark: SparkSession, config: RunConfig) -> tuple[DataFrame, DataFrame]:
+    titles = read_bronze(spark, config.titles, config.bronze_format, title_text_schema())
+    return titles, read_bronze(spark, config.ratings, config.bronze_format, rating_text_schema())
+
+
+def silver_job(spark: SparkSession, config: RunConfig) -> dict[str, SilverOutput]:
+    """Write both silver tables in the configured format, each to its own folder."""
+    titles, ratings = _raw_tables(spark, config)
+    root, kind = config.silver_root, config.silver_format
+    return in_parallel(
+        spark,
+        {
+            "titles": lambda: build_silver_titles(titles, root, config.genre_width, config.least_genres, kind),
+            "ratings": lambda: build_silver_ratings(ratings, root, kind),
+        },
+    )
+
+
+def gold_job(spark: SparkSession, config: RunConfig) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Gold and its reports from the silver folders alone, as a job of its own may run it.
+
+    The number of genre columns is taken from the stored titles, all types are declared.
+    """
+    root, kind = config.silver_root, config.silver_format
+    path = f"{root.rstrip('/')}/titles"
+    found = read_csv(spark, path) if kind == "csv" else spark.read.parquet(path)
+    width = len(positional_columns(found, GENRE_PREFIX))
+    titles = read_silver(spark, root, "titles", silver_titles_schema(width), kind)
+    ratings = read_silver(spark, root, "ratings", silver_ratings_schema(), kind)
+    return silver_to_gold(titles, ratings, config.gold_path, config.reports_root, config.hot_keys)
+
+
+def _raw_profile(titles: DataFrame, ratings: DataFrame, root: str) -> DataFrame:
+    """Profile of both tables as delivered, written to ``<root>/profile``."""
+    both = column_profile(titles, TITLES, KEY).unionByName(column_profile(ratings, RATINGS, KEY))
+    write_parquet(both, root, "profile")
+    return read_parquet(titles.sparkSession, root, "profile")
+
+
 def run(spark: SparkSession, config: RunConfig) -> RunResult:
-    """Raw tables to silver (Parquet, optionally documents) to gold (CSV), with reports.
+    """Raw tables to silver (Parquet or CSV, optionally documents) to gold (CSV), with reports.
 
     Silver is read back by its own schema before the gold step, never by text
     inference. Unreadable numbers are kept beside silver. Returns gold as written and every
     report, silver and gold, each also written under ``reports_root``. Both tables are
     profiled: NULL counts and key uniqueness as delivered, summary and schema of silver.
     """
-    titles_raw = read_bronze(spark, config.titles, config.bronze_format, title_text_schema())
-    ratings_raw = read_bronze(spark, config.ratings, config.bronze_format, rating_text_schema())
-    built = in_parallel(
-        spark,
-        {
-            "titles": lambda: build_silver_titles(titles_raw, config.silver_root, config.genre_width),
-            "ratings": lambda: build_silver_ratings(ratings_raw, config.silver_root),
-        }
-    )
+    titles_raw, ratings_raw = _raw_tables(spark, config)
+    built = silver_job(spark, config)
     st, sr = built["titles"], built["ratings"]
-    width = len(st.table.columns) - (len(silver_titles_schema(0).fields))
-    titles = read_parquet(spark, config.silver_root, "titles", silver_titles_schema(width))
-    ratings = read_parquet(spark, config.silver_root, "ratings", silver_ratings_schema())
+    titles, ratings = st.table, sr.table
     steps = {"gold": lambda: silver_to_gold(titles, ratings, config.gold_path, config.reports_root, config.hot_keys)}
     if config.documents is not None:
         store = config.documents
@@ -166,12 +205,14 @@ def run(spark: SparkSession, config: RunConfig) -> RunResult:
         silver_reps[f"{name}_summary"] = describe(table)
         silver_reps[f"{name}_schema"] = schema_report(table)
     steps["invalid_numbers"] = lambda: quarantine_numbers(titles_raw, ratings_raw, config.silver_root)
+    steps["profile"] = lambda: _raw_profile(titles_raw, ratings_raw, config.silver_root)
     steps["silver_reports"] = lambda: write_reports(silver_reps, config.reports_root)
     # Documents, silver reports and gold all read what silver wrote, so they run together.
     done = in_parallel(spark, steps)
     gold, gold_reps = done["gold"]
     reports = dict(done["silver_reports"])
     reports.update(gold_reps)
+    reports["profile"] = done["profile"]
     return RunResult(titles, ratings, gold, reports)
 
 
@@ -225,3 +266,44 @@ def bronze_to_gold_run(spark: SparkSession, root: str) -> DataFrame:
     """The configured run over the raw tables, with a file-backed document store."""
     return run(spark, default_config(spark, root)).gold
 
+
+def gold_from_silver_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Silver kept as CSV by one job, then gold built by another from those folders alone."""
+    config = replace(default_config(spark, root, with_documents=False), silver_format="csv")
+    silver_job(spark, config)
+    return gold_job(spark, config)[0]
+
+
+def run_profile_report(spark: SparkSession, root: str) -> DataFrame:
+    """The profile of both raw tables that the end-to-end run leaves beside silver."""
+    return run(spark, default_config(spark, root)).reports["profile"]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables, for tests.
+
+# An empty key comes back from CSV as NULL and matches nothing.
+GOLD_FROM_SILVER_CSV_SQL = (
+    "SELECT "
+    + ", ".join(
+        f"NULLIF({f.name}, '') AS {f.name}" if f.dataType.simpleString() == "string" else f.name for f in gold_schema(9).fields
+    )
+    + f" FROM ({GOLD_SQL}) WHERE tconst <> ''"
+)
+
+_NUMBER = r"'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _profile_sql(table: str, columns: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, {i} AS position, '{c}' AS column_name, 'string' AS data_type, count(*) AS total_rows, "
+        f"count(*) - count({c}) AS nulls, {f'count(DISTINCT {c})' if c == KEY else 'NULL'} AS distinct_keys, "
+        f"avg(v) AS mean, stddev_samp(v) AS stddev, min({c}) AS min, max({c}) AS max "
+        f"FROM (SELECT {c}, CASE WHEN regexp_full_match(trim({c}), {_NUMBER}) THEN TRY_CAST(trim({c}) AS DOUBLE) END AS v FROM {table})"
+        for i, c in enumerate(columns, 1)
+    )
+
+
+RUN_PROFILE_REPORT_SQL = (
+    _profile_sql(TITLES, title_text_schema().fieldNames()) + " UNION ALL " + _profile_sql(RATINGS, rating_text_schema().fieldNames())
+)

@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from refinery.functions import MISSING, fold, split_list, typed
 from refinery.operators.clean import (
@@ -51,7 +52,7 @@ from refinery.plans.catalog import (
 )
 from refinery.plans.concurrency import in_parallel
 from refinery.plans.workspace import fresh_folder
-from refinery.sources.files import read_parquet, write_parquet
+from refinery.sources.files import read_csv, read_parquet, write_csv, write_parquet
 
 
 @dataclass
@@ -81,14 +82,17 @@ def _counts_frame(spark: SparkSession, values: dict, prefix: str, columns: list[
     return spark.createDataFrame([tuple(int(values[f"{prefix}{c}"]) for c in columns)], schema)
 
 
-def build_silver_titles(bronze: DataFrame, root: str, width: int | None = None) -> SilverOutput:
-    """Clean, de-duplicate and widen raw titles; write Parquet to ``<root>/titles``.
+def build_silver_titles(
+    bronze: DataFrame, root: str, width: int | None = None, least_width: int = 1, file_format: str = "parquet"
+) -> SilverOutput:
+    """Clean, de-duplicate and widen raw titles; write them to ``<root>/titles``.
 
     Reports: NULL counts before and after cleaning, the duplicate audit and
     the longest genre list. One pass profiles the raw rows and finds the longest
     list, which sets the number of genre columns; a second one writes silver.
     ``width`` asks for more columns than that, never fewer: a smaller one is an
-    error, as genres would be lost. The written row count is observed on the
+    error, as genres would be lost. ``least_width`` only pads: longer lists still
+    bring more columns. The written row count is observed on the
     write, and silver is read back, which cuts lineage.
     """
     spark = bronze.sparkSession
@@ -98,9 +102,9 @@ def build_silver_titles(bronze: DataFrame, root: str, width: int | None = None)
     longest = max(0, prof["_longest"] or 0)
     if width is not None and width < longest:
         raise ValueError(f"{width} genre columns can't hold the longest genre list, which has {longest} genres")
-    silver = widen(deduplicate(cleaned), GENRES, GENRE_PREFIX, GENRE_SEPARATOR, width or max(1, longest))
-    path, after = _write_counted(silver, root, "titles")
-    table = read_parquet(spark, root, "titles")
+    silver = widen(deduplicate(cleaned), GENRES, GENRE_PREFIX, GENRE_SEPARATOR, width or max(1, least_width, longest))
+    path, after = _write_counted(silver, root, "titles", file_format)
+    table = read_silver(spark, root, "titles", silver.schema, file_format)
     reports = {
         "null_counts_bronze": _counts_frame(spark, prof, "raw_", list(bronze.columns)),
         "null_counts_cleaned": _counts_frame(spark, prof, "clean_", list(cleaned.columns)),
@@ -110,8 +114,8 @@ def build_silver_titles(bronze: DataFrame, root: str, width: int | None = None)
     return SilverOutput(table, path, reports)
 
 
-def build_silver_ratings(bronze: DataFrame, root: str) -> SilverOutput:
-    """Type and de-duplicate raw ratings; write Parquet to ``<root>/ratings``.
+def build_silver_ratings(bronze: DataFrame, root: str, file_format: str = "parquet") -> SilverOutput:
+    """Type and de-duplicate raw ratings; write them to ``<root>/ratings``.
 
     Reports: NULL counts before and after typing, and the duplicate audit.
     The profile and the write run as concurrent jobs.
@@ -123,11 +127,11 @@ def build_silver_ratings(bronze: DataFrame, root: str) -> SilverOutput:
         spark,
         {
             "profile": lambda: _one_pass_profile(bronze, cleaned),
-            "write": lambda: _write_counted(deduplicate(cleaned), root, "ratings"),
+            "write": lambda: _write_counted(deduplicate(cleaned), root, "ratings", file_format),
         },
     )
     prof, (path, after) = done["profile"], done["write"]
-    table = read_parquet(spark, root, "ratings")
+    table = read_silver(spark, root, "ratings", cleaned.schema, file_format)
     reports = {
         "null_counts_bronze": _counts_frame(spark, prof, "raw_", list(bronze.columns)),
         "null_counts_cleaned": _counts_frame(spark, prof, "clean_", list(cleaned.columns)),
@@ -136,14 +140,28 @@ def build_silver_ratings(bronze: DataFrame, root: str) -> SilverOutput:
     return SilverOutput(table, path, reports)
 
 
-def _write_counted(df: DataFrame, root: str, name: str) -> tuple[str, int]:
-    """Write ``df`` as Parquet to ``<root>/<name>`` and count its rows on the way.
+def read_silver(spark: SparkSession, root: str, name: str, schema: T.StructType, file_format: str = "parquet") -> DataFrame:
+    """A silver table under ``root`` with its declared types; CSV returns empty strings as NULL."""
+    if file_format == "csv":
+        return read_csv(spark, f"{root.rstrip('/')}/{name}", schema=schema)
+    return read_parquet(spark, root, name, schema)
+
+
+def _write_counted(df: DataFrame, root: str, name: str, file_format: str) -> tuple[str, int]:
+    """Write ``df`` as Parquet or headered CSV to ``<root>/<name>`` and count its rows on the way.
 
     The count is observed in the write's final stage, where a retried task's
     update is applied once, so no second job reads the table back to count it.
     """
     observation = Observation(name)
-    path = write_parquet(df.observe(observation, F.count(F.lit(1)).alias("rows")), root, name)
+    counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    if file_format == "csv":
+        path = f"{root.rstrip('/')}/{name}"
+        write_csv(counted, path)
+    elif file_format == "parquet":
+        path = write_parquet(counted, root, name)
+    else:
+        raise ValueError(f"unknown silver format {file_format!r}")
     return path, int(observation.get["rows"])
 
 

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ("title_basics", "title_ratings", "tsv_lines", "rating_dumps")
+RAW_TABLES = ("title_basics", "title_ratings", "tsv_lines", "rating_dumps", "title_updates", "rating_updates")
 
 
 def data_dir() -> str:
