@@ -3,9 +3,9 @@
 Ordinary prose of a language is cut into pieces of a typical length, rarely
 falls back to single bytes, and uses pieces with a typical entropy. Text made
 of shouting, symbols, tables or repeated phrases departs from that. The three
-measures are compared with bands around the medians of documents of the same
+measures are compared with bands around the medians of texts of the same
 language and similar length, so short texts aren't judged by the entropy of
-long ones.
+long ones. Copies of a text count once there, so they don't set the norm.
 """
 
 from __future__ import annotations
@@ -24,11 +24,11 @@ WINDOW = 5
 #: How far below and above its group's median each measure may lie, in robust deviations
 #: (interquartile range / 1.35), and the least width of the band. Byte fallback and entropy fail on one side only.
 BANDS = {"chars_per_token": (8.0, 8.0, 0.3), "byte_share": (None, 8.0, 0.2), "entropy": (4.0, None, 0.15)}
-#: Groups of fewer documents have no bands of their own and reject nothing.
+#: Groups of fewer distinct texts have no bands of their own and reject nothing.
 LEAST_GROUP = 50
 
 MEASURES = (
-    "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    "doc_id long, lang string, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "n_tokens long, chars_per_token double, byte_share double, entropy double"
 )
 
@@ -68,8 +68,7 @@ def measure(docs: DataFrame, model_file: str) -> DataFrame:
         single_byte = np.zeros(len(model.names), dtype=bool)
         single_byte[[i for b, i in model.byte_ids.items() if chr(b) not in "\t\n\v\f\r"]] = True
 
-        def work(key, lang, text):
-            text = text or ""
+        def work(key, lang, text, text_hash):
             words = text.encode().split()
             chars = len(b"".join(words).decode())
             ids = np.frombuffer(model.encode(text), dtype="<u4")
@@ -77,13 +76,14 @@ def measure(docs: DataFrame, model_file: str) -> DataFrame:
             share = np.bincount(ids)
             share = share[share > 0] / max(n, 1)
             return (
-                key, lang or "", len(words), chars, len(SYMBOLS.findall(text)), repeated_lines(text), repeated_words(words),
+                key, lang or "", text_hash, len(words), chars, len(SYMBOLS.findall(text)), repeated_lines(text), repeated_words(words),
                 n, chars / max(n, 1), float(single_byte[ids].mean()) if n else 0.0, float(-(share * np.log2(share)).sum()) + 0.0,
             )
 
         return work
 
-    return map_texts(docs, [F.col("doc_id").cast("long"), F.col("lang"), F.col("text")], make, MEASURES)
+    text = F.coalesce("text", F.lit(""))
+    return map_texts(docs, [F.col("doc_id").cast("long"), F.col("lang"), text, F.xxhash64(text)], make, MEASURES)
 
 
 def judge(docs: DataFrame, model_file: str) -> DataFrame:
@@ -97,8 +97,9 @@ def judge(docs: DataFrame, model_file: str) -> DataFrame:
     measured = written(measure(docs, model_file), "fertility")
     group = ["lang", "size_class"]
     measured = measured.withColumn("size_class", F.floor(F.log2(F.col("n_tokens") + 1)))
-    bands = measured.groupBy(*group).agg(
-        F.count("*").alias("group_docs"),
+    texts = measured.dropDuplicates(["lang", "text_hash"])
+    bands = texts.groupBy(*group).agg(
+        F.count("*").alias("group_texts"),
         *[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_quartiles") for m in BANDS],
     )
     inside = F.lit(True)
@@ -110,7 +111,7 @@ def judge(docs: DataFrame, model_file: str) -> DataFrame:
         if above:
             inside = inside & (off <= F.greatest(F.lit(least), deviation * above))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    kept = ~failed & ((F.col("group_docs") < LEAST_GROUP) | inside)
+    kept = ~failed & ((F.col("group_texts") < LEAST_GROUP) | inside)
     return measured.join(written(bands, "fertility-bands"), group).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), kept.alias("kept"), "n_tokens", "chars_per_token", "byte_share", "entropy",

@@ -148,6 +148,20 @@ def test_toxicity_separates_held_out_texts(spark):
     assert toxicity.learn(docs, labels.where("toxic = 0"), labels["doc_id"] > 0) is None
 
 
+def prose_of_many_sizes(n, seed=6):
+    rng = random.Random(seed)
+    return [" ".join("".join(rng.choices(["the", "ing", "er", "on", "sh"], k=rng.randint(1, 4))) for _ in range(rng.randint(40, 90))) for _ in range(n)]
+
+
+def test_copies_of_a_text_do_not_change_the_verdict_on_others(spark, model_file):
+    texts = prose_of_many_sizes(200)
+    verdicts = []
+    for copies in (0, 600):
+        table = spark.createDataFrame(list(enumerate(texts + texts[:1] * copies)), "doc_id long, text string").selectExpr("*", "'aa' AS lang")
+        verdicts.append({r["doc_id"]: r["kept"] for r in fertility.judge(table, model_file).where("doc_id < 200").collect()})
+    assert verdicts[0] == verdicts[1] and sum(verdicts[0].values()) >= 190
+
+
 def test_every_operator_takes_an_empty_table_and_keeps_rows(docs, nothing, model_file):
     labels = nothing.selectExpr("doc_id", "n_chars AS toxic")
     for table, n in ((docs, docs.count()), (nothing, 0)):
