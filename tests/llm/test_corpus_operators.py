@@ -162,6 +162,16 @@ def test_copies_of_a_text_do_not_change_the_verdict_on_others(spark, model_file)
     assert verdicts[0] == verdicts[1] and sum(verdicts[0].values()) >= 190
 
 
+def test_texts_of_rare_sizes_and_languages_are_judged_too(spark, model_file):
+    texts = prose_of_many_sizes(200)
+    signs = " ".join("".join(random.Random(i).choices("☃☂♞✈⚙", k=6)) for i in range(700))
+    rows = [(i, t, "aa") for i, t in enumerate(texts)]
+    rows += [(900, " ".join(texts[:20]), "aa"), (901, signs, "aa"), (902, texts[0] + " on", "bb"), (903, signs, "bb"), (904, signs, None)]
+    found = {r["doc_id"]: r for r in fertility.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"), model_file).collect()}
+    assert len(found) == len(rows) and not any(found[i]["base_failed"] for i in range(900, 905))
+    assert [found[i]["kept"] for i in range(900, 905)] == [True, False, True, False, False]
+
+
 def test_every_operator_takes_an_empty_table_and_keeps_rows(docs, nothing, model_file):
     labels = nothing.selectExpr("doc_id", "n_chars AS toxic")
     for table, n in ((docs, docs.count()), (nothing, 0)):
