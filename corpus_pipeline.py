@@ -17,7 +17,7 @@ from refinery.llm.texts import table, written
 
 def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled documents teach."""
-    return language.keep_identified(docs, language.learn(docs, F.lit(True)))
+    return language.keep_identified(docs, language.learn(docs, F.lit(True), others=True))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,10 +4,15 @@ Bytes are embedded, filters of several widths slide over a fixed-length window,
 each filter's strongest answer in the window is kept, and a softmax over these
 gives the language. Texts are cut into such windows from start to end, and the
 windows' probabilities are averaged, so whole texts count.
+
+A softmax always names some language. To tell that a text is in none of them,
+the network can learn one more class from texts made unfamiliar: with other
+letters, another script, or signs in no order.
 """
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,9 +28,11 @@ EMBEDDING = 8
 WINDOW = 192
 #: At most about this many labelled windows per language train the network.
 SAMPLE_PER_LANGUAGE = 1500
-#: Texts whose best language is less likely are rejected: about what four languages share if nothing speaks for one.
+#: Texts whose best language is less likely are rejected, as are those that are likelier in none of the languages.
 LEAST_SCORE = 0.3
-#: The code for texts without a letter.
+#: Windows that training goes through at least, repeats counted, where unfamiliar texts are to be told apart.
+LEAST_EXAMPLES = 40_000
+#: The code for texts without a letter, and for those in none of the learned languages.
 UNDETERMINED = "und"
 
 
@@ -88,6 +95,31 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 12, seed: int = 7
     return ByteNetwork(languages, p[0], p[1 : 1 + k], p[1 + k], p[2 + k], p[3 + k])
 
 
+def unfamiliar(piece: str, rng: random.Random) -> str:
+    """A text that looks like a piece of writing, but in no known language.
+
+    Vowels and consonants change places among themselves, or all letters do, or
+    they come from another script; or the signs are shuffled or drawn at random.
+    """
+    letters = sorted({c for c in piece.lower() if c.isalpha()})
+    way = rng.randrange(6)
+    if way < 2:
+        vowels, others = list("aeiouyäö"), list("bcdfghjklmnpqrstvwxzłšč")
+        new = {c: rng.choice(vowels if c in "aeiouyàâäáéèêëíîïóôöúùûü" else others) for c in letters}
+    elif way == 2:
+        new = {c: rng.choice("abcdefghijklmnopqrstuvwxyz") for c in letters}
+    elif way == 3:
+        script = rng.choice((0x3B1, 0x430, 0x5D0, 0x627, 0x905, 0xE01, rng.randrange(0x4E00, 0x9F00), rng.randrange(0xAC00, 0xD700)))
+        new = {c: chr(script + rng.randrange(26)) for c in letters}
+    elif way == 4:
+        return "".join(rng.sample(piece, len(piece)))
+    else:
+        signs = rng.sample([chr(c) for c in range(33, 127)], rng.randint(10, 94))
+        signs = rng.choice((signs, list("0123456789abcdef"), list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")))
+        return "".join(rng.choices(signs, k=len(piece)))
+    return "".join(new.get(c) or new.get(c.lower(), c).upper() for c in piece)
+
+
 def _gradients(p: list[np.ndarray], x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
     """Gradients of the weighted cross-entropy for one batch, in the order of the parameters."""
     k, n = len(WIDTHS), len(x)
@@ -133,12 +165,21 @@ def probabilities(network: ByteNetwork, tables: list[list[np.ndarray]], rows: np
     return _softmax(hidden @ network.out + network.out_bias)
 
 
-def learn(docs: DataFrame, usable: Column, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNetwork | None:
+def with_unfamiliar(pieces: list[str], labels: list[str], seed: int = 7) -> ByteNetwork:
+    """Train on labelled pieces and, as undetermined, on an unfamiliar version of each; few pieces are gone through more often."""
+    rng = random.Random(seed)
+    texts = pieces + [unfamiliar(p, rng) for p in pieces]
+    return train([t.encode()[:WINDOW] for t in texts], labels + [UNDETERMINED] * len(pieces), max(12, LEAST_EXAMPLES // len(texts)))
+
+
+def learn(docs: DataFrame, usable: Column, per_language: int = SAMPLE_PER_LANGUAGE, others: bool = False) -> ByteNetwork | None:
     """Train on one window from each of a bounded, repeatable sample of labelled documents.
 
     ``usable`` says which rows may be learned from; rows without a text or
     language are left out. Each language gives about ``per_language`` windows at
-    most, drawn by a hash of the id from anywhere in the text. None if no row is left.
+    most, drawn by a hash of the id from anywhere in the text. With ``others``
+    the network also learns to tell texts in none of the languages. None if no
+    row is left.
     """
     labelled = docs.where(usable & F.col("text").isNotNull() & F.col("lang").isNotNull())
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count")).limit(500).collect()}
@@ -150,11 +191,14 @@ def learn(docs: DataFrame, usable: Column, per_language: int = SAMPLE_PER_LANGUA
     sample = labelled.where(hashed < share[F.col("lang")]).select(
         "lang", F.substring(F.col("text"), (place + 1).cast("int"), F.lit(WINDOW)).alias("piece")
     ).orderBy("lang", "piece").collect()
-    return train([r["piece"].encode()[:WINDOW] for r in sample], [r["lang"] for r in sample]) if sample else None
+    if not sample:
+        return None
+    pieces, labels = [r["piece"] for r in sample], [r["lang"] for r in sample]
+    return with_unfamiliar(pieces, labels) if others else train([p.encode()[:WINDOW] for p in pieces], labels)
 
 
 def predict(network: ByteNetwork, tables: list[list[np.ndarray]], text: str | None) -> tuple[str, float]:
-    """Language and probability of a whole text; ``und`` and 0 if it has no letter."""
+    """Language and probability of a whole text; ``und`` and 0 if it has no letter or is likelier in none of the languages."""
     if not text or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0
     rows = windows(text.encode())
@@ -162,6 +206,8 @@ def predict(network: ByteNetwork, tables: list[list[np.ndarray]], text: str | No
     for start in range(0, len(rows), 256):  # bounded memory for very long texts
         total += probabilities(network, tables, rows[start : start + 256]).sum(axis=0)
     best = int(total.argmax())
+    if network.languages[best] == UNDETERMINED:
+        return UNDETERMINED, 0.0
     return network.languages[best], min(1.0, float(total[best] / len(rows)))
 
 

@@ -117,6 +117,19 @@ def test_language_is_learned_and_odd_texts_are_undetermined(docs, nothing):
     assert language.learn(nothing, nothing["doc_id"] > 0) is None
 
 
+def test_texts_in_no_labelled_language_are_rejected(spark, docs):
+    """The foreign sentences and the random signs are made up for the test."""
+    foreign = [
+        "Вчера вечером мы долго гуляли по набережной и говорили о том, как изменился город.",
+        "昨天晚上我们在河边散步，谈论这座城市这些年来的变化。后来下雨了，大家都回家了。",
+        random.Random(1).randbytes(150).hex(),
+        "".join(random.Random(3).choices([chr(c) for c in range(33, 127)], k=300)),
+    ]
+    rows = spark.createDataFrame([(900 + i, text, None, None, 0, 0, "r") for i, text in enumerate(foreign)], SCHEMA)
+    kept = {r["doc_id"] for r in corpus_pipeline.identified_language(spark, docs.union(rows), "").collect()}
+    assert len(kept & set(range(60))) >= 58 and not kept & set(range(900, 904))
+
+
 def test_personal_data_is_found_and_replaced(spark):
     text = "é mail x@y.org, call +1 (743) 555-3824 or 10.0.0.7 with 4111 1111 1111 1111."
     rows = spark.createDataFrame([(1, text, 3), (2, None, 1), (3, "1 " * 30_000, 1), (4, "ab@" * 9_000, 1)], "doc_id long, text string, spans int")
