@@ -30,7 +30,7 @@ WINDOW = 35
 RUN = 8
 #: Suffix groups above this many occurrences of their run are split by the longest prefix.
 CROWDED = 20_000
-#: Occurrences whose suffixes are sorted together in one group of a task.
+#: About so many occurrences of runs have their suffixes sorted together in one group of a task, however large the corpus.
 GROUP_RUNS = 20_000
 #: Suffixes of one stretch of text that travel together at most.
 STRETCH = 256
@@ -108,8 +108,10 @@ def _without_repeats(docs: DataFrame, window: int, crowded: int, finish, field:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Both joins with texts name the same partitioning, so Spark moves the texts once and reads them twice.
     placed = texts.repartition(parts, "doc_id")
-    found = placed.join(wanted, "doc_id", "left")
-    spans = _spans_in_trees(found, window).union(_spans_in_crowds(found, window))
+    found = placed.join(wanted.drop("n_small"), "doc_id", "left")
+    occurrences = wanted.agg(F.sum("n_small")).first()[0] or 0
+    groups = max(4 * parts, occurrences // GROUP_RUNS + 1)
+    spans = _spans_in_trees(found, window, groups).union(_spans_in_crowds(found, window))
     by_doc = spans.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def make():
@@ -131,7 +133,10 @@ def _without_repeats(docs: DataFrame, window: int, crowded: int, finish, field:
 
 
 def _suffix_groups(texts: DataFrame, window: int, crowded: int) -> DataFrame:
-    """Per document the names of its suffix groups that hold a run occurring elsewhere: ``small`` and ``large`` groups."""
+    """Per document the names of its suffix groups that hold a run occurring elsewhere: ``small`` and ``large`` groups.
+
+    ``n_small`` counts the document's occurrences of the runs that name small groups.
+    """
 
     def make():
         def work(key, text):
@@ -151,11 +156,12 @@ def _suffix_groups(texts: DataFrame, window: int, crowded: int) -> DataFrame:
     shared = named.groupBy("name").agg(F.sum("n").alias("all")).where(F.col("all") > 1)
     kept = named.join(shared, "name")
     pick = lambda large: F.collect_list(F.when((F.col("all") > crowded) == F.lit(large), F.col("name")))
-    return written(kept.groupBy("doc_id").agg(pick(False).alias("small"), pick(True).alias("large")), "suffix-groups")
+    n_small = F.sum(F.when(F.col("all") <= crowded, F.col("n")))
+    return written(kept.groupBy("doc_id").agg(pick(False).alias("small"), pick(True).alias("large"), n_small.alias("n_small")), "suffix-groups")
 
 
-def _spans_in_trees(found: DataFrame, window: int) -> DataFrame:
-    """Repeated spans found by sorting the suffixes of all small groups."""
+def _spans_in_trees(found: DataFrame, window: int, groups: int) -> DataFrame:
+    """Repeated spans found by sorting the suffixes of all small groups, dealt over ``groups`` sorts."""
 
     def cut(batches):
         for rows in batches:
@@ -169,7 +175,6 @@ def _spans_in_trees(found: DataFrame, window: int) -> DataFrame:
             yield pd.DataFrame(out, columns=["name", "doc_id", "start", "words"])
 
     cuts = found.where(F.size("small") > 0).select("doc_id", "text", "small").mapInPandas(cut, "name long, doc_id long, start long, words binary")
-    groups = 4 * int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def sort(rows: pd.DataFrame) -> pd.DataFrame:
         codes = [np.frombuffer(w, dtype=np.uint32) for w in rows["words"]]

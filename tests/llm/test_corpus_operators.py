@@ -57,6 +57,13 @@ def test_repeated_passages_equal_brute_force(docs):
             assert (r["n_words"], r["n_removed"]) == (len(w), len(gone))
 
 
+def test_suffixes_are_sorted_in_more_groups_where_more_runs_repeat(docs, monkeypatch):
+    dealt = lambda: int(re.search(r"pmod\(xxhash64\(name[^)]*\), (?:cast\()?(\d+)", substrings.remove_repeats(docs)._jdf.queryExecution().toString())[1])
+    usual = dealt()
+    monkeypatch.setattr(substrings, "GROUP_RUNS", 2)
+    assert dealt() > 2 * usual
+
+
 def test_near_pairs_equal_brute_force_also_in_crowds(spark):
     rng = np.random.default_rng(0)
     prints = {int(b) ^ sum(1 << int(k) for k in set(rng.integers(0, 63, rng.integers(0, 4)))) for b in rng.integers(0, 2**62, 40) for _ in range(8)}
