@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm import embeddings, fertility, language, mixing, personal, pieces, secrets, simhash, substrings, toxicity
+from refinery.llm import codes, embeddings, fertility, language, mixing, negatives, neighbours, personal, pieces, secrets, simhash, substrings, toxicity
 from refinery.llm.texts import bucket_of, table
 
 
@@ -72,3 +72,23 @@ def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words removed from every document as part of passages that repeat in the corpus."""
     return substrings.digests(table(spark, root, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return neighbours.nearest(table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as sixteen codebook numbers, with its error, its label's error and a digest of the codebooks."""
+    coded, codebooks = codes.encode(table(spark, root, "embeddings"))
+    code = F.lower(F.array_join(F.transform("code", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    digest = F.lit(codes.codebook_digest(codebooks)).alias("codebooks_sha256")
+    return codes.with_label_errors(coded).select("vec_id", code.alias("code"), "error", "label_error", digest)
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding; every seventh one is first given the next label."""
+    vectors = table(spark, root, "embeddings").select("vec_id", "label", "embedding")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.mine(vectors.withColumn("label", label), F.col("vec_id") % 50 == 0)
