@@ -3,9 +3,9 @@
 Vectors are kept in lists around centres that split the data evenly. A vector
 near a boundary is kept in several lists, so that a search on the other side
 still meets it. The centres are few enough for every task to hold a graph of them,
-which finds the lists near a vector. How many of those a query visits is
-decided by distance ratio: all whose centre is at most so many times as far
-as the nearest centre. That ratio is measured on the data, see ``needed_ratio``.
+which finds the lists near a vector. A query first visits the nearest ones. Of the
+others it visits those whose centre is at most so many times as far as the last
+neighbour found so far. That ratio is measured on the data, see ``needed_ratio``.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ STARTS = 16
 #: Queries searched exactly to measure the ratio, and the share of their neighbours that it must reach.
 MEASURED = 128
 WANTED_RECALL = 0.97
+#: Lists that a query visits first. Their neighbours bound what the others may still return.
+FIRST_LISTS = 8
 #: Vectors of a list, and queries, compared in one group.
 BLOCK = 4096
 QUERY_BLOCK = 32_768
@@ -65,35 +67,39 @@ def centre_graph(centres: np.ndarray) -> np.ndarray:
     return np.concatenate([np.argpartition(norms - 2 * centres[p] @ centres.T, count - 1, axis=1)[:, :count] for p in parts])
 
 
-def walk(points: np.ndarray, centres: np.ndarray, links: np.ndarray, ratio: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per point: its number, the centres found within ``ratio`` of the nearest one's distance, nearest first, and their distances.
+def walk(points: np.ndarray, centres: np.ndarray, links: np.ndarray, reach: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """For each point the numbers of the centres near it, nearest first.
 
-    Searches start from centres spread over all lists and follow the graph from
-    every centre within the ratio, for all points of a batch at once.
+    Near are those at most ``BOUNDARY`` times as far as the nearest one, or within
+    the point's ``reach``. Searches start from centres spread over all lists and follow
+    the graph from every centre that is near so far, for all points of a batch at once.
     """
     count = len(centres)
     starts = np.unique(np.linspace(0, count - 1, min(STARTS, count)).astype(int))
     step = max(1, 4_000_000 // count)
     for first in range(0, len(points), step):
         own = points[first : first + step]
+        least = np.zeros(len(own)) if reach is None else reach[first : first + step]
         seen = np.full((len(own), count), np.inf)
         row, node = np.repeat(np.arange(len(own)), len(starts)), np.tile(starts, len(own))
         while len(row):
             for part in np.array_split(np.arange(len(row)), len(row) // 100_000 + 1):
                 seen[row[part], node[part]] = np.sqrt(((own[row[part]] - centres[node[part]]) ** 2).sum(axis=1))
-            close = seen[row, node] <= ratio * seen.min(axis=1)[row]
+            close = seen[row, node] <= np.maximum(BOUNDARY * seen.min(axis=1), least)[row]
             found = np.unique((row[close, None] * count + links[node[close]]).ravel())
             row, node = found // count, found % count
             fresh = np.isinf(seen[row, node])
             row, node = row[fresh], node[fresh]
-        for i, distances in enumerate(seen):
-            near = np.flatnonzero(distances <= ratio * distances.min())
-            near = near[np.argsort(distances[near], kind="stable")]
-            yield first + i, near, distances[near]
+        for distances, far in zip(seen, least):
+            near = np.flatnonzero(distances <= max(BOUNDARY * distances.min(), far))
+            yield near[np.argsort(distances[near], kind="stable")]
 
 
 def closest(asked: pd.DataFrame, held: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` nearest held vectors of every query but its own, as ``query_id``, ``vec_id`` and ``score``."""
+    """The ``k`` nearest held vectors of every query but its own, as ``query_id``, ``vec_id`` and ``score``.
+
+    A query with a ``bound`` gets none that are farther.
+    """
     found = []
     if len(asked) and len(held):
         ids, vectors = held["vec_id"].to_numpy(), np.stack(held["embedding"]).astype(np.float64)
@@ -104,7 +110,10 @@ def closest(asked: pd.DataFrame, held: pd.DataFrame, k: int) -> pd.DataFrame:
             rough = norms - 2 * points @ vectors.T
             # Rounding in the product must not lose a neighbour, so a little more is taken and measured exactly.
             last = np.partition(rough, k, axis=1)[:, k] if len(ids) > k else np.full(len(points), np.inf)
-            slack = 1e-11 * ((points**2).sum(axis=1) + norms.max())
+            squares = (points**2).sum(axis=1)
+            if "bound" in asked:
+                last = np.minimum(last, asked["bound"].to_numpy()[start : start + 512] ** 2 - squares)
+            slack = 1e-11 * (squares + norms.max())
             query, place = np.nonzero(rough <= (last + slack)[:, None])
             exact = np.sqrt(((points[query] - vectors[place]) ** 2).sum(axis=1))
             rows = pd.DataFrame({"query_id": names[query], "vec_id": ids[place], "score": exact})
@@ -134,23 +143,22 @@ def search_all(vectors: DataFrame, asked: pd.DataFrame, k: int) -> DataFrame:
 
 
 def needed_ratio(vectors: DataFrame, asked: DataFrame, total: int, centres: np.ndarray, links: np.ndarray, k: int) -> float:
-    """The distance ratio at which queries would meet ``WANTED_RECALL`` of their true neighbours.
+    """How many times the distance of its last neighbour a query must reach to meet ``WANTED_RECALL`` of its true neighbours.
 
-    Measured on at most about ``MEASURED`` queries, searched among all vectors.
+    Measured on about ``MEASURED`` queries at most, searched among all vectors.
     """
     share = F.pmod(F.xxhash64("vec_id"), F.lit(max(total, 1)))
     some = asked.where(share < MEASURED).select(F.col("vec_id").alias("query_id"), "embedding").toPandas()
-    truth = search_all(vectors, some, k).join(vectors, "vec_id").select("query_id", "embedding").toPandas()
+    truth = search_all(vectors, some, k).join(vectors, "vec_id").select("query_id", "score", "embedding").toPandas()
+    last = truth.groupby("query_id")["score"].transform("max").to_numpy()
+    truth, last = truth[last > 0], last[last > 0]
     if truth.empty:
         return 1.0
-    places = {q: np.asarray(v, dtype=np.float64) for q, v in zip(some["query_id"], some["embedding"])}
-    ratios = []
-    neighbours = np.stack(truth["embedding"]).astype(np.float64)
-    for i, lists, _ in walk(neighbours, centres, links, BOUNDARY):
-        distances = np.sqrt(((centres - places[truth["query_id"].iloc[i]]) ** 2).sum(axis=1))
-        nearest = distances.min()
-        ratios.append(distances[lists[:MOST_COPIES]].min() / nearest if nearest > 0 else np.inf)
-    return float(np.quantile(ratios, WANTED_RECALL, method="higher")) * (1 + 1e-9)
+    queries = np.stack(truth[["query_id"]].merge(some, on="query_id", how="left")["embedding"]).astype(np.float64)
+    holding = [own[:MOST_COPIES] for own in walk(np.stack(truth["embedding"]).astype(np.float64), centres, links)]
+    away = np.array([np.sqrt(((centres[own] - query) ** 2).sum(axis=1)).min() for own, query in zip(holding, queries)])
+    away[[bool(np.isin(own, first[:FIRST_LISTS]).any()) for own, first in zip(holding, walk(queries, centres, links))]] = 0  # met at once
+    return float(np.quantile(away / last, WANTED_RECALL, method="higher")) * (1 + 1e-9)
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 10) -> DataFrame:
@@ -182,7 +190,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10) -> DataFrame:
 
     def post(batches):
         for rows in batches:
-            found = [(i, c, j == 0) for i, near, _ in walk(np.stack(rows["embedding"]).astype(np.float64), centres, links, BOUNDARY) for j, c in enumerate(near[:MOST_COPIES])]
+            near = walk(np.stack(rows["embedding"]).astype(np.float64), centres, links)
+            found = [(i, c, j == 0) for i, own in enumerate(near) for j, c in enumerate(own[:MOST_COPIES])]
             place, centre, first = map(list, zip(*found))
             yield pd.DataFrame({"list": centre, "first": first, "vec_id": rows["vec_id"].to_numpy()[place], "embedding": rows["embedding"].to_numpy()[place]})
 
@@ -194,24 +203,40 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10) -> DataFrame:
     blocks = -(-sizes[0] // BLOCK)
     ratio = needed_ratio(held, asked, questions, centres, links, k)
 
-    def ask(batches):
+    def start(batches):
+        for rows in batches:
+            points, lists = np.stack(rows["embedding"]).astype(np.float64), []
+            for point, near in zip(points, walk(points, centres, links)):
+                near = near[:FIRST_LISTS]
+                if sizes[1][near].sum() <= k:  # too few vectors there: take the nearest lists that have enough
+                    near = np.argsort(((centres - point) ** 2).sum(axis=1), kind="stable")
+                    near = near[: int((sizes[1][near].cumsum() <= k).sum()) + 1]
+                lists.append(near)
+            yield rows.assign(lists=lists)
+
+    def go_on(batches):
         for rows in batches:
             points = np.stack(rows["embedding"]).astype(np.float64)
-            found = []
-            for i, near, _ in walk(points, centres, links, ratio):
-                if sizes[1][near].sum() <= k:  # too few vectors there: go on until there are enough
-                    near = np.argsort(((centres - points[i]) ** 2).sum(axis=1), kind="stable")
-                    near = near[: max(1, int((sizes[1][near].cumsum() <= k).sum()) + 1)]
-                found += [(i, c, b) for c in near for b in range(blocks[c])]
-            place, centre, block = map(list, zip(*found))
-            yield pd.DataFrame({"list": centre, "block": block, "query_id": rows["vec_id"].to_numpy()[place], "embedding": rows["embedding"].to_numpy()[place]})
+            near = walk(points, centres, links, ratio * rows["bound"].to_numpy())
+            yield rows.assign(lists=[np.setdiff1d(own, before) for own, before in zip(near, rows["lists"])])
 
     parts = questions // QUERY_BLOCK + 1
     group = ["list", "block", "part"]
-    visits = asked.mapInPandas(ask, f"list int, block int, query_id long, embedding {kind}")
-    visits = visits.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int"))
     known = vectors.sparkSession.createDataFrame([(i, int(b)) for i, b in enumerate(blocks)], "list int, blocks int")
     dealt = posted.join(F.broadcast(known), "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
     dealt = dealt.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).select(*group, "vec_id", "embedding")
-    met = visits.groupBy(*group).cogroup(dealt.groupBy(*group)).applyInPandas(lambda a, b: closest(a, b, k), FOUND)
-    return ranked(met, k)
+
+    def searched(asked: DataFrame) -> DataFrame:
+        visits = asked.withColumn("list", F.explode("lists")).drop("lists").join(F.broadcast(known), "list").where("blocks > 0")
+        visits = visits.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+        visits = visits.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int"))
+        met = visits.groupBy(*group).cogroup(dealt.groupBy(*group))
+        return ranked(met.applyInPandas(lambda a, b: closest(a, b, k), FOUND), k)
+
+    shape = f"query_id long, embedding {kind}, lists array<int>"
+    asked = written(asked.withColumnRenamed("vec_id", "query_id").mapInPandas(start, shape), "vector-queries")
+    early = written(searched(asked), "vector-neighbours")
+    bounds = early.where(F.col("rank") == k).select("query_id", F.col("score").alias("bound"))
+    # Queries with fewer neighbours have already seen every list.
+    late = asked.join(bounds, "query_id").select("query_id", "embedding", "lists", "bound").mapInPandas(go_on, f"{shape}, bound double")
+    return ranked(early.drop("rank").unionByName(searched(late).drop("rank")), k)
