@@ -7,6 +7,7 @@ Each ``(spark, root)`` function reads the raw tables stored as Parquet under
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -77,9 +78,14 @@ def _one_pass_profile(bronze: DataFrame, cleaned: DataFrame) -> dict:
     return bronze.agg(*aggs).first().asDict()
 
 
+def _one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A report of one row, written by a single task; whole numbers are bigint."""
+    kinds = {c: F.lit(v).cast("bigint") if type(v) is int else F.lit(v) for c, v in values.items()}
+    return spark.range(1, numPartitions=1).select(*[v.alias(c) for c, v in kinds.items()])
+
+
 def _counts_frame(spark: SparkSession, values: dict, prefix: str, columns: list[str]) -> DataFrame:
-    schema = ", ".join(f"`{c}` bigint" for c in columns)
-    return spark.createDataFrame([tuple(int(values[f"{prefix}{c}"]) for c in columns)], schema)
+    return _one_row(spark, **{c: int(values[f"{prefix}{c}"]) for c in columns})
 
 
 def build_silver_titles(
@@ -109,7 +115,7 @@ def build_silver_titles(
         "null_counts_bronze": _counts_frame(spark, prof, "raw_", list(bronze.columns)),
         "null_counts_cleaned": _counts_frame(spark, prof, "clean_", list(cleaned.columns)),
         "duplicate_audit": _audit_frame(spark, "titles", int(prof["_rows"]), after),
-        "max_genre_list_length": spark.createDataFrame([(longest,)], "max_tokens int"),
+        "max_genre_list_length": _one_row(spark, max_tokens=longest).select(F.col("max_tokens").cast("int")),
     }
     return SilverOutput(table, path, reports)
 
@@ -166,8 +172,7 @@ def _write_counted(df: DataFrame, root: str, name: str, file_format: str) -> tup
 
 
 def _audit_frame(spark: SparkSession, name: str, before: int, after: int) -> DataFrame:
-    schema = "table_name string, rows_before bigint, rows_after bigint, has_duplicates boolean"
-    return spark.createDataFrame([(name, before, after, after < before)], schema)
+    return _one_row(spark, table_name=name, rows_before=before, rows_after=after, has_duplicates=after < before)
 
 
 # ---------------------------------------------------------------------------
@@ -175,9 +180,9 @@ def _audit_frame(spark: SparkSession, name: str, before: int, after: int) -> Dat
 
 
 def write_silver_reports(built: SilverOutput, root: str, name: str) -> None:
-    """Write a silver table's reports beside it, to ``<root>/reports/<name>_<report>``."""
-    for report, df in built.reports.items():
-        write_parquet(df, f"{root}/reports", f"{name}_{report}")
+    """Write a silver table's reports beside it, to ``<root>/reports/<name>_<report>``, all at the same time."""
+    writes = {r: partial(write_parquet, df, f"{root}/reports", f"{name}_{r}") for r, df in built.reports.items()}
+    in_parallel(built.table.sparkSession, writes)
 
 
 def bronze_to_silver_titles(spark: SparkSession, root: str) -> DataFrame:

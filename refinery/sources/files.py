@@ -128,9 +128,23 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     """Read a headered CSV folder written by :func:`write_csv`.
 
     With ``schema`` the types are declared; otherwise values are text unless
-    ``infer`` asks for :func:`infer_types` over the whole folder.
+    ``infer`` asks for :func:`infer_types` over the whole folder. Large files are
+    split over tasks unless a value holds a line break, see :func:`needs_whole_files`.
     """
-    return read_delimited(spark, path, sep=",", schema=schema, quote='"', infer=infer, line_breaks=True)
+    return read_delimited(spark, path, sep=",", schema=schema, quote='"', infer=infer, line_breaks=needs_whole_files(spark, path))
+
+
+def needs_whole_files(spark: SparkSession, path: str) -> bool:
+    """Whether lines of CSV files can't be read one by one, each file then being read by one task.
+
+    A record that goes on in the next line leaves a quote open, so its first line
+    holds an odd number of quotes. Lines of white space alone may be values of a
+    table with one column, which a reader of single lines drops.
+    """
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.translate(line, '"', ""))
+    found = spark.read.text(path).where((quotes % 2 == 1) | ((line != "") & line.rlike(r"^\s+$")))
+    return not found.isEmpty()
 
 
 def write_parquet(df: DataFrame, root: str, name: str) -> str:

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from compare import assert_same_rows
 from refinery.plans.catalog import silver_titles_schema, title_text_schema
 from refinery.sources.files import (
@@ -159,3 +161,26 @@ def test_schema_report_of_silver_titles(spark):
     names = ["tconst", "titleType", "primaryTitle", "originalTitle", "isAdult", "startYear", "endYear", "runtimeMinutes"]
     names += [f"genre_{i}" for i in range(1, 10)]
     assert rows == [(i + 1, n, "int" if n in ints else "string", True) for i, n in enumerate(names)]
+
+
+@pytest.mark.parametrize("breaks", [False, True])
+def test_csv_files_are_split_unless_a_value_holds_a_line_break(spark, scratch, breaks):
+    title = 'He said "go"' + ("\nand left" if breaks else ", and left")
+    rows = [(f"tt{i}", title, i) for i in range(3000)]
+    schema = "tconst string, primaryTitle string, startYear int"
+    write_csv(spark.createDataFrame(rows, schema).coalesce(1), scratch)
+    before = {c: spark.conf.get(f"spark.sql.files.{c}") for c in ("maxPartitionBytes", "openCostInBytes")}
+    try:
+        for c in before:
+            spark.conf.set(f"spark.sql.files.{c}", "16k")
+        found = read_csv(spark, scratch, spark.createDataFrame([], schema).schema)
+        assert (found.rdd.getNumPartitions() == 1) == breaks
+        assert_same_rows(found.collect(), rows)
+    finally:
+        for c, value in before.items():
+            spark.conf.set(f"spark.sql.files.{c}", value)
+
+
+def test_csv_values_of_spaces_alone_survive_in_one_column(spark, scratch):
+    write_csv(spark.createDataFrame([("  ",), ("a",)], "title string"), scratch)
+    assert sorted(r.title for r in read_csv(spark, scratch).collect()) == ["  ", "a"]
