@@ -23,6 +23,7 @@ from refinery.llm.texts import map_texts, written
 SAMPLE_PER_CLASS = 4000
 #: A term joins the lexicon if its toxic documents times log(toxic share / usual share) reach this.
 LEAST_EVIDENCE = 12.0
+#: Every task holds the lexicon. No more than this many terms can enter it, those with most evidence first.
 LARGEST_LEXICON = 5000
 STEM = 4
 NEAR = 5
@@ -84,18 +85,19 @@ def boosted(model: Model, x: np.ndarray) -> np.ndarray:
     return model.start + model.leaves[np.arange(len(model.leaves)), leaf].sum(axis=1)
 
 
-def boost(x: np.ndarray, y: np.ndarray, lexicon: dict[str, float], trees: int = 60, depth: int = 3, rate: float = 0.15) -> Model:
-    """Fit trees to two thirds of the rows and the calibration to the rest; equal input gives an equal model."""
-    part = np.random.default_rng(11).permutation(len(y)) % 3 == 0
-    fit_x, fit_y = x[~part], y[~part]
-    share = np.clip(fit_y.mean(), 0.01, 0.99)
+def boost(
+    x: np.ndarray, y: np.ndarray, weight: np.ndarray, part: np.ndarray, lexicon: dict[str, float], trees: int = 60, depth: int = 3, rate: float = 0.15
+) -> Model:
+    """Fit trees to the rows outside ``part`` and the calibration to those inside; ``weight`` says how many rows each stands for."""
+    fit_x, fit_y, fit_w = x[~part], y[~part], weight[~part] / weight[~part].mean()
+    share = np.clip(np.average(fit_y, weights=fit_w), 0.01, 0.99)
     start = float(np.log(share / (1 - share)))
     cuts = [np.unique(np.quantile(column, np.linspace(0, 1, 34)[1:-1])) for column in fit_x.T]
     binned = [np.searchsorted(c, column) for c, column in zip(cuts, fit_x.T, strict=True)]
     total, model = np.full(len(fit_y), start), ([], [], [])
     for _ in range(trees):
         p = 1 / (1 + np.exp(-total))
-        gradient, curvature = fit_y - p, p * (1 - p)
+        gradient, curvature = fit_w * (fit_y - p), fit_w * p * (1 - p)
         leaf, features, thresholds = np.zeros(len(fit_y), dtype=np.int64), [], []
         for level in range(depth):
             f, cut = _best_question(binned, cuts, leaf, 1 << level, gradient, curvature)
@@ -108,7 +110,7 @@ def boost(x: np.ndarray, y: np.ndarray, lexicon: dict[str, float], trees: int =
         for store, v in zip(model, (features, thresholds, values), strict=True):
             store.append(v)
     raw = Model(lexicon, start, *map(np.array, model), np.zeros(1), np.zeros(1))
-    raw.curve_x, raw.curve_y = isotonic(boosted(raw, x[part]), y[part])
+    raw.curve_x, raw.curve_y = isotonic(boosted(raw, x[part]), y[part], weight[part])
     return raw
 
 
@@ -126,17 +128,20 @@ def _best_question(binned, cuts, leaf, leaves, gradient, curvature) -> tuple[int
     return best[1], best[2]
 
 
-def isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rising curve nearest to ``y`` in squares: neighbours out of order are averaged.
+def isotonic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rising curve nearest to ``y`` in weighted squares.
 
-    One positive and one negative row are added to each level, so that no probability is exactly 0 or 1.
+    Rows with equal ``x`` are one level, with their mean; neighbouring levels out of
+    order are averaged. Half a positive and half a negative row are added to each
+    level of the result, so that no probability is exactly 0 or 1.
     """
+    levels, place = np.unique(x, return_inverse=True)
     blocks: list[list[float]] = []
-    for value, label in sorted(zip(x, y, strict=True)):
-        blocks.append([label, 1, value, value])
+    for value, positive, count in zip(levels, np.bincount(place, weight * y), np.bincount(place, weight), strict=True):
+        blocks.append([positive, count, value, value])
         while len(blocks) > 1 and blocks[-2][0] * blocks[-1][1] >= blocks[-1][0] * blocks[-2][1]:
-            label_sum, count, _, last = blocks.pop()
-            blocks[-1][0] += label_sum
+            positive, count, _, last = blocks.pop()
+            blocks[-1][0] += positive
             blocks[-1][1] += count
             blocks[-1][3] = last
     points = [(v, (s + 0.5) / (n + 1)) for s, n, low, high in blocks for v in dict.fromkeys((low, high))]
@@ -148,7 +153,9 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = S
     """Learn lexicon, trees and calibration from a bounded, repeatable sample of labelled documents.
 
     ``usable`` says which rows may be learned from. Rows without a text or label
-    are left out. None if either class is missing.
+    are left out, and one of repeated labels counts, toxic before clean. A sampled row
+    stands for as many as its class has for each row drawn, so scores don't depend on the
+    table's size. A third of the sample serves for calibration alone. None if either class is missing.
     """
     marked = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = marked.where(usable)
@@ -160,15 +167,19 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = S
     # The sample's ids are few whatever the table's size, so they go to the texts and not the texts to them.
     drawn = F.broadcast(written(chosen.where(hashed < share), "toxicity-drawn"))
     sample = written(docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(drawn, "doc_id"), "toxicity-sample")
-    lexicon = learn_lexicon(sample)
+    calibrates = F.pmod(F.xxhash64("doc_id", F.lit("toxicity calibration")), F.lit(3)) == 0
+    lexicon = learn_lexicon(sample.where(~calibrates))
 
     def make():
-        return lambda toxic, text: (toxic, describe(text, lexicon))
+        return lambda toxic, part, text: (toxic, part, describe(text, lexicon))
 
-    rows = map_texts(sample, [F.col("toxic").cast("long"), F.col("text")], make, "toxic long, x array<double>")
-    rows = sorted((r["toxic"], r["x"]) for r in rows.collect())
-    y = np.array([r[0] for r in rows], dtype=float)
-    return boost(np.array([r[1] for r in rows]), y, lexicon) if 0 < y.sum() < len(y) else None
+    rows = map_texts(sample, [F.col("toxic").cast("long"), calibrates, F.col("text")], make, "toxic long, part boolean, x array<double>")
+    rows = sorted((r["toxic"], r["part"], r["x"]) for r in rows.collect())
+    y, part = np.array([r[0] for r in rows], dtype=float), np.array([r[1] for r in rows], dtype=bool)
+    if not all(0 < y[p].sum() < p.sum() for p in (part, ~part)):
+        return None
+    weight = np.where(y == 1, sizes[1] / y.sum(), sizes[0] / (len(y) - y.sum()))
+    return boost(np.array([r[2] for r in rows]), y, weight, part, lexicon)
 
 
 def learn_lexicon(sample: DataFrame) -> dict[str, float]:

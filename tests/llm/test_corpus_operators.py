@@ -168,6 +168,38 @@ def test_toxicity_separates_held_out_texts(spark):
     assert toxicity.learn(docs, labels.where("toxic = 0"), labels["doc_id"] > 0) is None
 
 
+def test_calibration_keeps_tied_rows_together():
+    x, y = np.repeat([0.0, 1.0, 2.0], 100), np.concatenate([np.zeros(100), np.repeat([0.0, 1.0], [95, 5]), np.ones(100)])
+    for order in (np.arange(300), np.arange(300)[::-1]):
+        curve = toxicity.isotonic(x[order], y[order], np.ones(300))
+        assert np.interp([0.0, 1.0, 2.0], *curve) == pytest.approx([0.005, 0.0545, 0.995], abs=1e-3)
+
+
+def test_calibration_matches_a_plain_isotonic_fit():
+    rng = np.random.default_rng(2)
+    x, weight = rng.integers(0, 30, 400) / 7, rng.integers(1, 5, 400) * 1e9
+    y = (rng.random(400) < x / 5).astype(float)
+    levels = np.unique(x)
+    total, count = (np.array([v[x == level].sum() for level in levels]) for v in (weight * y, weight))
+    mean = lambda a, b: total[a : b + 1].sum() / count[a : b + 1].sum()
+    plain = [max(min(mean(a, b) for b in range(i, len(levels))) for a in range(i + 1)) for i in range(len(levels))]
+    assert np.interp(levels, *toxicity.isotonic(x, y, weight)) == pytest.approx(plain, abs=1e-6)
+
+
+def test_toxicity_scores_do_not_depend_on_how_much_is_sampled(spark):
+    rng = random.Random(8)
+    plain = lambda: " ".join(rng.choices(["stone", "river", "you", "cloud", "tree", "walk"], k=30))
+    # An invented insult stands in a tenth of the clean texts and in half of the toxic ones.
+    rows = [(i, i % 10 == 0, plain() + (" zorgwit" if i % 20 in (0, 1, 3) else "")) for i in range(4000)]
+    docs = spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(y)) for i, y, _ in rows], "doc_id long, toxic int")
+    means = []
+    for size in (10_000, 300):
+        model = toxicity.learn(docs, labels, labels["doc_id"] >= 0, size)
+        means.append(np.mean([r["score"] for r in toxicity.score(docs, model).collect()]))
+    assert means == pytest.approx([0.1, 0.1], abs=0.04)
+
+
 def prose_of_many_sizes(n, seed=6):
     rng = random.Random(seed)
     return [" ".join("".join(rng.choices(["the", "ing", "er", "on", "sh"], k=rng.randint(1, 4))) for _ in range(rng.randint(40, 90))) for _ in range(n)]
