@@ -231,6 +231,15 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     there are; the few pair rows are then gathered into one map so that every
     ordered pair is reported, even one without rows.
     """
+    return moments_to_correlations(pair_moments(df, columns, means=False), columns)
+
+
+def pair_moments(df: DataFrame, columns: Sequence[str], means: bool = True) -> DataFrame:
+    """Per unordered pair of columns the rows with both values, centred sums and, if asked for, means.
+
+    ``pair`` is the first column's place times the number of columns plus the
+    second one's. With means, moments of parts can be merged (see :func:`merge_moments`).
+    """
     cols = list(columns)
     k = len(cols)
     # Built as SQL text: one expression instead of hundreds of small calls.
@@ -239,7 +248,8 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for i in range(k)
         for j in range(i, k)
     )
-    sums = (
+    extra = [F.regr_avgx("y", "x").alias("mx"), F.regr_avgy("y", "x").alias("my")] if means else []
+    return (
         df.select(F.expr(f"inline(array({entries}))"))
         .where(F.col("x").isNotNull() & F.col("y").isNotNull())
         .groupBy("pair")
@@ -248,8 +258,43 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.regr_sxx("y", "x").alias("xx"),
             F.regr_syy("y", "x").alias("yy"),
             F.regr_sxy("y", "x").alias("xy"),
+            *extra,
         )
     )
+
+
+def merge_moments(moments: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """Moments after some rows came and others went, from the :func:`pair_moments` of all three.
+
+    Sums are taken around the former means, so that large values far from zero lose no precision.
+    """
+    base = moments.select("pair", F.col("mx").alias("_x"), F.col("my").alias("_y"))
+    parts = [df.withColumn("s", F.lit(sign)) for df, sign in ((moments, 1), (added, 1), (removed, -1))]
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2]).join(F.broadcast(base), "pair", "left")
+    rows = rows.select("*", F.coalesce("_x", F.lit(0.0)).alias("bx"), F.coalesce("_y", F.lit(0.0)).alias("by"))
+    dx, dy = F.col("mx") - F.col("bx"), F.col("my") - F.col("by")
+    weight = F.col("s") * F.col("n")
+    raw = {"xx": F.col("xx") + F.col("n") * dx * dx, "yy": F.col("yy") + F.col("n") * dy * dy, "xy": F.col("xy") + F.col("n") * dx * dy}
+    sums = rows.groupBy("pair").agg(
+        F.sum(weight).alias("n"), F.max("bx").alias("bx"), F.max("by").alias("by"), F.sum(weight * dx).alias("x"), F.sum(weight * dy).alias("y"),
+        *[F.sum(F.col("s") * v).alias(c) for c, v in raw.items()], *[F.sum(v).alias(f"{c}_all") for c, v in raw.items()],
+    ).where("n > 0")
+
+    def centred(c: str, a: str, b: str) -> Column:
+        left = F.col(c) - F.col(a) * F.col(b) / F.col("n")
+        # What rounding leaves of a column that has become constant is no spread.
+        return (left if a != b else F.when(left > 1e-12 * F.col(f"{c}_all"), left).otherwise(0.0)).alias(c)
+
+    return sums.select(
+        "pair", "n", centred("xx", "x", "x"), centred("yy", "y", "y"), centred("xy", "x", "y"),
+        (F.col("bx") + F.col("x") / F.col("n")).alias("mx"), (F.col("by") + F.col("y") / F.col("n")).alias("my"),
+    )
+
+
+def moments_to_correlations(sums: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Coefficients of all ordered pairs from the result of :func:`pair_moments`."""
+    cols = list(columns)
+    k = len(cols)
     gathered = sums.agg(F.map_from_entries(F.collect_list(F.struct("pair", F.struct("n", "xx", "yy", "xy")))).alias("m"))
     cells = []
     for i in range(k):

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from refinery.operators.clean import deduplicate, positional_columns
 from refinery.operators.combine import unmatched
+from refinery.operators.stats import merge_moments, moments_to_correlations, pair_moments
+from refinery.plans import workspace
 from refinery.plans.catalog import (
     CLEANED_RATINGS_SQL,
     CLEANED_TITLES_SQL,
     GENRE_PREFIX,
+    GOLD_NUMERIC,
     KEY,
     RATING_UPDATES,
     RATINGS,
@@ -31,6 +34,7 @@ from refinery.plans.catalog import (
     to_silver_ratings,
     to_silver_titles,
 )
+from refinery.plans.gold import correlation_sql
 from refinery.plans.silver import build_silver_ratings, build_silver_titles
 from refinery.plans.workspace import fresh_folder
 from refinery.sources.files import read_parquet, write_parquet
@@ -44,8 +48,11 @@ def stored_titles(spark: SparkSession, root: str, least_width: int = 1) -> DataF
 
 
 def _named_by(rows: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The rows whose key the delivery names, NULL equal to NULL."""
-    keys = delivery.select(F.col(KEY).alias("_named")).distinct()
+    """The rows whose key the delivery names, NULL equal to NULL.
+
+    The delivery's keys are stored first: Spark then knows their size and can split a key that repeats often in ``rows``.
+    """
+    keys = workspace.stored(delivery.select(F.col(KEY).alias("_named")).distinct(), "delivered-keys")
     return rows.join(keys, rows[KEY].eqNullSafe(keys["_named"]), "left_semi")
 
 
@@ -81,19 +88,20 @@ def merge_titles(bronze: DataFrame, root: str) -> DataFrame:
     return stored_titles(spark, root, width)
 
 
-def refresh_gold(titles_bronze: DataFrame, ratings_bronze: DataFrame, stored: str, refreshed: str) -> DataFrame:
+def refresh_gold(titles_bronze: DataFrame, ratings_bronze: DataFrame, current: str, refreshed: str) -> DataFrame:
     """Bring stored gold up to date after a delivery; returns the refreshed gold.
 
-    ``stored`` holds the folders ``titles``, ``ratings`` and ``gold`` of the last
+    ``current`` holds the folders ``titles``, ``ratings`` and ``gold`` of the last
     state; the next one is written to ``refreshed``. The old state is left as it
     is, so a stopped refresh is simply run again. A title's delivered ratings
     replace all its earlier ones. Gold rows are joined anew only for re-rated
-    titles and for added title rows; all others are copied as stored.
+    titles and for added title rows; all others are copied as stored. The folders
+    ``gold_added`` and ``gold_removed`` keep the rows by which the new gold differs.
     """
     spark = titles_bronze.sparkSession
-    if stored.rstrip("/") == refreshed.rstrip("/"):
+    if current.rstrip("/") == refreshed.rstrip("/"):
         raise ValueError("the refreshed tables need a folder of their own")
-    old_titles = stored_titles(spark, stored, genre_width(clean_titles(titles_bronze)))
+    old_titles = stored_titles(spark, current, genre_width(clean_titles(titles_bronze)))
     width = len(positional_columns(old_titles, GENRE_PREFIX))
     added_rows = new_titles(old_titles, to_silver_titles(titles_bronze, width))
     write_parquet(added_rows, refreshed, "added_titles")
@@ -101,18 +109,47 @@ def refresh_gold(titles_bronze: DataFrame, ratings_bronze: DataFrame, stored: st
     write_parquet(to_silver_ratings(ratings_bronze), refreshed, "delivered_ratings")
     rerated = read_parquet(spark, refreshed, "delivered_ratings", silver_ratings_schema())
 
-    kept_ratings = unmatched(read_parquet(spark, stored, "ratings", silver_ratings_schema()), rerated, KEY)
-    gold = read_parquet(spark, stored, "gold")
+    kept_ratings = unmatched(read_parquet(spark, current, "ratings", silver_ratings_schema()), rerated, KEY)
+    gold = read_parquet(spark, current, "gold")
     missing = [c for c in old_titles.columns if c not in gold.columns]
     gold = gold.withColumns({c: F.lit(None).cast("string") for c in missing}) if missing else gold
     titles = old_titles.unionByName(added)
     joined = to_gold(_named_by(titles, rerated), rerated).unionByName(to_gold(added, _named_by(kept_ratings, added)))
+    write_parquet(joined, refreshed, "gold_added")
+    write_parquet(_named_by(gold, rerated.where(F.col(KEY).isNotNull())).select(*joined.columns), refreshed, "gold_removed")
+    joined = read_parquet(spark, refreshed, "gold_added")
     write_parquet(unmatched(gold, rerated, KEY).select(*joined.columns).unionByName(joined), refreshed, "gold")
     write_parquet(titles, refreshed, "titles")
     write_parquet(kept_ratings.unionByName(rerated), refreshed, "ratings")
     return read_parquet(spark, refreshed, "gold")
 
 
+def value_totals(titles: DataFrame) -> DataFrame:
+    """Silver title rows per first genre and per title type, as ``column_name``, ``value`` and ``titles``."""
+    counted = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in ("genre_1", "titleType")])
+    return titles.select(F.inline(counted)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("titles"))
+
+
+def store_summaries(titles: DataFrame, gold: DataFrame, root: str) -> None:
+    """Write the summaries that :func:`update_summaries` keeps current: column pairs of gold and counts of silver titles."""
+    write_parquet(pair_moments(gold, GOLD_NUMERIC), root, "gold_moments")
+    write_parquet(value_totals(titles), root, "title_counts")
+
+
+def update_summaries(current: str, refreshed: str, spark: SparkSession) -> DataFrame:
+    """Summaries under ``current`` brought up to date with the changes that :func:`refresh_gold` left under ``refreshed``.
+
+    Only added and removed rows are read. The new summaries are written to ``refreshed`` for the
+    next delivery; returns gold's correlation matrix.
+    """
+    changes = [pair_moments(read_parquet(spark, refreshed, f"gold_{name}"), GOLD_NUMERIC) for name in ("added", "removed")]
+    moments = merge_moments(read_parquet(spark, current, "gold_moments"), *changes)
+    write_parquet(moments, refreshed, "gold_moments")
+    counts = read_parquet(spark, current, "title_counts").unionByName(value_totals(read_parquet(spark, refreshed, "added_titles")))
+    write_parquet(counts.groupBy("column_name", "value").agg(F.sum("titles").alias("titles")), refreshed, "title_counts")
+    return moments_to_correlations(read_parquet(spark, refreshed, "gold_moments"), GOLD_NUMERIC)
+
+
 def field_changes(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
     """Values that a delivery brings for stored keys and that none of the key's stored rows holds.
 
@@ -191,15 +228,28 @@ def silver_titles_incremental(spark: SparkSession, root: str) -> DataFrame:
     return merge_titles(read_table(spark, root, TITLE_UPDATES), out)
 
 
-def gold_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Gold after the next delivery of titles and ratings, joined anew only where something changed."""
+def _refreshed(spark: SparkSession, root: str, summaries: bool = False) -> tuple[str, DataFrame]:
+    """Gold stored from the first delivery, then refreshed by the next one: the folder of both states, and the new gold."""
     out = fresh_folder(spark, "refresh")
     t = Tables(spark, root)
     titles = build_silver_titles(t.titles(), f"{out}/stored").table
     ratings = build_silver_ratings(t.ratings(), f"{out}/stored").table
     write_parquet(to_gold(titles, ratings), f"{out}/stored", "gold")
+    if summaries:
+        store_summaries(titles, read_parquet(spark, f"{out}/stored", "gold"), f"{out}/stored")
     updates = read_table(spark, root, TITLE_UPDATES), read_table(spark, root, RATING_UPDATES)
-    return refresh_gold(*updates, f"{out}/stored", f"{out}/refreshed")
+    return out, refresh_gold(*updates, f"{out}/stored", f"{out}/refreshed")
+
+
+def gold_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Gold after the next delivery of titles and ratings, joined anew only where something changed."""
+    return _refreshed(spark, root)[1]
+
+
+def gold_statistics_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Gold's correlation matrix after the next delivery, from stored summaries and the changed rows."""
+    out, _ = _refreshed(spark, root, summaries=True)
+    return update_summaries(f"{out}/stored", f"{out}/refreshed", spark)
 
 
 def title_field_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -212,7 +262,7 @@ def unrated_title_estimates(spark: SparkSession, root: str) -> DataFrame:
     """An estimated rating for every unrated title; the error on later first ratings is kept as a report."""
     out = fresh_folder(spark, "estimates")
     t = Tables(spark, root)
-    unrated = unmatched(t.silver_titles_first_genre(), t.silver_ratings(), KEY)
+    unrated = unmatched(t.silver_titles_first_genre(), t.silver_ratings(), KEY, distinct=False)
     estimates, mean = estimate_ratings(unrated, t.gold_first_genre(), out)
     write_parquet(estimates, out, "estimates")
     estimates = read_parquet(spark, out, "estimates")
@@ -235,6 +285,8 @@ GOLD_INCREMENTAL_REFRESH_SQL = (
     "SELECT t.*, r.averageRating, r.numVotes FROM titles t JOIN ratings r ON t.tconst = r.tconst"
 )
 
+GOLD_STATISTICS_INCREMENTAL_SQL = correlation_sql(f"({GOLD_INCREMENTAL_REFRESH_SQL})")
+
 
 def _long_sql(cleaned: str) -> str:
     return " UNION ".join(

@@ -264,13 +264,14 @@ def _corr_cell(a: str, b: str) -> str:
     )
 
 
-GOLD_CORRELATION_MATRIX_SQL = with_tables(
-    "SELECT * FROM (WITH g AS (SELECT "
-    + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in GOLD_NUMERIC)
-    + " FROM gold) "
-    + " UNION ALL ".join(_corr_cell(a, b) for a in GOLD_NUMERIC for b in GOLD_NUMERIC)
-    + ")"
-)
+def correlation_sql(gold: str) -> str:
+    """The correlation matrix of the rows that ``gold`` names or selects."""
+    numbers = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in GOLD_NUMERIC)
+    cells = " UNION ALL ".join(_corr_cell(a, b) for a in GOLD_NUMERIC for b in GOLD_NUMERIC)
+    return f"SELECT * FROM (WITH g AS (SELECT {numbers} FROM {gold}) {cells})"
+
+
+GOLD_CORRELATION_MATRIX_SQL = with_tables(correlation_sql("gold"))
 
 CORRELATION_BY_TITLE_TYPE_SQL = with_tables(
     "SELECT titleType, CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0 "
