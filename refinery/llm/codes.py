@@ -110,11 +110,11 @@ def encode(vectors: DataFrame, parts: int = 16, entries: int = 64, rounds: int =
     there are no entries. Distances are exact while they stay below 2^53.
     """
     good = vectors.where(finite(F.col("embedding"))).select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding")
-    first = good.orderBy(F.col("vec_id").asc_nulls_last(), "embedding").limit(entries).toPandas()
+    first = good.orderBy(F.col("vec_id").asc_nulls_last(), "embedding").limit(entries).collect()
     label = good.schema["label"].dataType.simpleString()
-    if first.empty:
+    if not first:
         return good.select("vec_id", "label", F.array().cast("array<int>").alias("code"), F.lit(0).cast("long").alias("error")), np.zeros((parts, 0, 0))
-    start = whole_numbers(first["embedding"])
+    start = whole_numbers([r["embedding"] for r in first])
     if start.shape[1] % parts:
         raise ValueError(f"vectors of {start.shape[1]} components can't be cut into {parts} equal parts")
     codebooks = np.stack(np.split(start, parts, axis=1))

@@ -148,8 +148,10 @@ def needed_ratio(vectors: DataFrame, asked: DataFrame, total: int, centres: np.n
     Measured on about ``MEASURED`` queries at most, searched among all vectors.
     """
     share = F.pmod(F.xxhash64("vec_id"), F.lit(max(total, 1)))
-    some = asked.where(share < MEASURED).select(F.col("vec_id").alias("query_id"), "embedding").toPandas()
-    truth = search_all(vectors, some, k).join(vectors, "vec_id").select("query_id", "score", "embedding").toPandas()
+    drawn_queries = asked.where(share < MEASURED).select("vec_id", "embedding").collect()
+    some = pd.DataFrame(drawn_queries, columns=["query_id", "embedding"])
+    found = search_all(vectors, some, k).join(vectors, "vec_id").select("query_id", "score", "embedding").collect()  # k rows a query
+    truth = pd.DataFrame(found, columns=["query_id", "score", "embedding"])
     last = truth.groupby("query_id")["score"].transform("max").to_numpy()
     truth, last = truth[last > 0], last[last > 0]
     if truth.empty:
