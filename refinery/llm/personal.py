@@ -4,19 +4,21 @@ Strict patterns find most addresses, numbers and cards. Looser patterns propose
 further spans, such as phone numbers without a country code, and labelers vote
 on every candidate: its format, a gazetteer of known endings, prefixes and
 codes, and cue words in its context. Expectation-maximisation estimates from
-all votes how reliable each labeler is for each kind, and a classifier trained
-on the resulting probabilities decides about the looser candidates. Everything
-runs as column expressions; only counts of vote patterns reach the driver.
+all votes how reliable each labeler is for each kind. A classifier trained on the
+resulting probabilities decides about the looser candidates; besides the votes it
+sees what no labeler votes on, such as how a candidate is introduced. Everything
+runs as column expressions; only counts of patterns reach the driver.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refinery.llm.spans import count_kind, find_spans, in_order, listed, no_spans, overlaps
+from refinery.llm.spans import bound, count_kind, find_spans, in_order, listed, no_spans, overlaps, replaced
 from refinery.llm.texts import written
 
 LOCAL = r"[A-Za-z0-9._%+-]"
@@ -43,7 +45,11 @@ GAZETTEER = (
     r"|^(?:AT|BE|CH|DE|ES|FR|GB|IT|NL|PT)[0-9]{2}\x20"
 )
 CONTEXT = r"(?i)(?:e-?mail|mail|contact|kontakt|contacto|phone|tel|call|mobile|fax|card|carte|karte|tarjeta|iban|konto|account|host|server|addr)"
-REACH = 40
+#: What introduces a value, and what introduces a number that counts or names something else.
+INTRODUCED = r"[:=(<]\s*$"
+NUMBERED = r"(?i)(?:#|\b(?:no|nr|number|order|invoice|version|section|part|item|ref|isbn|id))\W*$"
+LABELERS = 3
+FEATURES = 3
 ROUNDS = 30
 
 
@@ -65,14 +71,14 @@ def _luhn(value: Column) -> Column:
     return F.when(size.between(14, 19), total % 10 == 0).otherwise(F.lit(False))
 
 
-def strict_spans(text: Column) -> Column:
-    """Spans of the four strict kinds; those of one kind don't overlap, those of different kinds may."""
-    return in_order(
-        F.when(text.contains("@"), find_spans(text, EMAIL, "email", 0)).otherwise(no_spans()),
-        find_spans(text, IP, "ip", 1, lambda v: v.rlike(BYTE_PARTS)),
-        find_spans(text, CARD, "card", 2, _luhn),
-        F.when(text.contains("+"), find_spans(text, PHONE, "phone", 3, lambda v: F.length(_digits(v)).between(10, 15))).otherwise(no_spans()),
-    )
+def strict_spans(text: Column) -> dict[str, Column]:
+    """Spans of each strict kind; those of one kind don't overlap, those of different kinds may."""
+    return {
+        "email": F.when(text.contains("@"), find_spans(text, EMAIL, "email", 0)).otherwise(no_spans()),
+        "ip": find_spans(text, IP, "ip", 1, lambda v: v.rlike(BYTE_PARTS)),
+        "card": find_spans(text, CARD, "card", 2, _luhn),
+        "phone": F.when(text.contains("+"), find_spans(text, PHONE, "phone", 3, lambda v: F.length(_digits(v)).between(10, 15))).otherwise(no_spans()),
+    }
 
 
 def loose_spans(text: Column) -> Column:
@@ -80,41 +86,61 @@ def loose_spans(text: Column) -> Column:
     return F.concat(find_spans(text, SPELLED_EMAIL, "spelled_email", 4), find_spans(text, LOCAL_PHONE, "local_phone", 5), find_spans(text, ACCOUNT, "account", 6))
 
 
-def _votes(text: Column, span: Column) -> Column:
+def _bits(*tests: Column) -> Column:
+    return sum((F.when(t, 1 << i).otherwise(0) for i, t in enumerate(tests)), F.lit(0))
+
+
+def _votes(span: Column) -> Column:
     """The labelers' votes on a span, one bit each: format, gazetteer, context."""
-    digits = _digits(span["value"])
-    varied = F.length(F.regexp_replace(digits, r"^(.)\1*", "")) > 0
+    varied = F.length(F.regexp_replace(_digits(span["value"]), r"^(.)\1*", "")) > 0
     form = F.when(span["kind"].isin("email", "spelled_email"), ~span["value"].rlike(r"\.\.|^[.-]")).otherwise(varied)
-    before = F.substring(text, F.greatest(span["start"] - REACH + 1, F.lit(1)), F.least(span["start"], F.lit(REACH)))
-    bits = [form, span["value"].rlike(GAZETTEER), before.rlike(CONTEXT)]
-    return sum((F.when(b, 1 << i).otherwise(0) for i, b in enumerate(bits)), F.lit(0))
+    return _bits(form, span["value"].rlike(GAZETTEER), span["before"].rlike(CONTEXT))
+
+
+def _features(span: Column) -> Column:
+    """What the classifier sees besides the votes, one bit each: many different characters, introduced as a value, numbered."""
+    different = F.size(F.array_distinct(F.split(span["value"], "")))
+    return _bits(different >= 8, span["before"].rlike(INTRODUCED), span["before"].rlike(NUMBERED))
 
 
 def annotate(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``strict`` spans and ``loose`` candidates that overlap none; both carry their ``votes``. A null text has none."""
+    """``docs`` with ``found``: ``strict`` spans, and ``loose`` candidates that overlap none, all with ``votes`` and ``features``.
+
+    A null text has none.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.withColumns({"strict": strict_spans(text), "loose": loose_spans(text)})
-    voted = lambda column: F.transform(column, lambda s: s.withField("votes", _votes(text, s)).dropFields("value"))
-    return found.withColumns({"loose": F.filter("loose", lambda s: ~overlaps(F.col("strict"), s))}).withColumns({"strict": voted("strict"), "loose": voted("loose")})
+    described = lambda s: s.withField("votes", _votes(s)).withField("features", _features(s)).dropFields("value", "before")
+
+    def judged(spans: Column) -> Column:
+        free = lambda s: ~(overlaps(spans["email"], s) | overlaps(spans["ip"], s) | overlaps(spans["card"], s) | overlaps(spans["phone"], s))
+        strict = in_order(*[F.transform(spans[kind], described) for kind in STRICT])
+        return F.struct(strict.alias("strict"), F.transform(F.filter(spans["loose"], free), described).alias("loose"))
+
+    spans = F.struct(*[found.alias(kind) for kind, found in strict_spans(text).items()], loose_spans(text).alias("loose"))
+    return docs.withColumn("found", bound(spans, judged))
 
 
-def fit(annotated: DataFrame) -> dict[tuple[str, int], float]:
-    """Probability that a candidate of a kind with given votes is personal data.
+def fit(annotated: DataFrame) -> dict[tuple[str, int, int], float]:
+    """Probability that a candidate of a kind with given votes and features is personal data.
 
-    Only counts per kind and vote pattern, at most 56 rows, reach the driver.
+    Only counts per kind, votes and features, at most 448 rows, reach the driver.
     """
-    spans = annotated.select(F.explode(F.concat("strict", "loose")).alias("s")).groupBy("s.kind", "s.votes").count()
-    return classify({(r["kind"], r["votes"]): r["count"] for r in spans.collect()})
+    spans = annotated.select(F.explode(F.concat("found.strict", "found.loose")).alias("s")).groupBy("s.kind", "s.votes", "s.features").count()
+    return classify({(r["kind"], r["votes"], r["features"]): r["count"] for r in spans.collect()})
 
 
-def classify(counts: dict[tuple[str, int], int], labelers: int = 3) -> dict[tuple[str, int], float]:
+def classify(seen: dict[tuple[str, int, int], int]) -> dict[tuple[str, int, int], float]:
     """Estimate the labelers' reliabilities by expectation-maximisation, then train the final classifier.
 
     Each labeler votes yes with one rate for true and another for false spans of
     all kinds; each kind has its own share of true spans, strict kinds starting
-    near one. The classifier is a logistic regression on kind and votes, fitted
-    to the estimated probabilities by gradient steps.
+    near one. The classifier is a logistic regression on kind, votes and
+    features, fitted to the estimated probabilities by gradient steps.
     """
+    labelers = LABELERS
+    counts: dict[tuple[str, int], int] = {}
+    for (kind, votes, _), n in sorted(seen.items()):
+        counts[kind, votes] = counts.get((kind, votes), 0) + n
     prior = {k: 0.95 if k in STRICT else 0.3 for k in KINDS}
     hit, miss = [0.8] * labelers, [0.3] * labelers
     belief: dict[tuple[str, int], float] = {}
@@ -136,23 +162,24 @@ def classify(counts: dict[tuple[str, int], int], labelers: int = 3) -> dict[tupl
             own = [(n, belief[k]) for k, n in counts.items() if k[0] == kind]
             start = 0.95 if kind in STRICT else 0.3
             prior[kind] = (10 * start + sum(n * b for n, b in own)) / (10 + sum(n for n, _ in own))
-    weights = dict.fromkeys([*KINDS, *range(labelers)], 0.0)
-    active = lambda k: [k[0], *(i for i in range(labelers) if k[1] >> i & 1)]
+    on = lambda name, bits, size: [(name, i) for i in range(size) if bits >> i & 1]
+    active = lambda k: [k[0], *on("vote", k[1], labelers), *on("feature", k[2], FEATURES)]
+    weights = dict.fromkeys([*KINDS, *on("vote", -1, labelers), *on("feature", -1, FEATURES)], 0.0)
     chance = lambda k: 1 / (1 + math.exp(-sum(weights[f] for f in active(k))))
     mass = {kind: sum(n for k, n in counts.items() if k[0] == kind) for kind in KINDS}
     for _ in range(400):
-        for k, n in counts.items():
-            step = 0.5 * n / mass[k[0]] * (belief[k] - chance(k))
+        for k, n in sorted(seen.items()):
+            step = 0.5 * n / mass[k[0]] * (belief[k[:2]] - chance(k))
             for f in active(k):
                 weights[f] += step
-    return {(kind, votes): chance((kind, votes)) for kind in KINDS for votes in range(1 << labelers)}
+    return {k: chance(k) for k in product(KINDS, range(1 << labelers), range(1 << FEATURES))}
 
 
-def decide(annotated: DataFrame, chances: dict[tuple[str, int], float], least: float = 0.5) -> DataFrame:
-    """Replace the candidates by ``spans``: all strict ones, and loose ones of at least ``least`` probability, in order."""
-    accepted = [f"{kind}:{votes}" for (kind, votes), p in chances.items() if p >= least]
-    likely = F.filter("loose", lambda s: F.concat_ws(":", s["kind"], s["votes"]).isin(accepted))
-    return annotated.withColumn("spans", F.array_sort(F.concat("strict", likely))).drop("strict", "loose")
+def decide(annotated: DataFrame, chances: dict[tuple[str, int, int], float], least: float = 0.5) -> DataFrame:
+    """Replace ``found`` by ``spans``: all strict ones, and loose ones of at least ``least`` probability, in order."""
+    accepted = [":".join(map(str, k)) for k, p in chances.items() if p >= least and k[0] not in STRICT]
+    likely = F.filter("found.loose", lambda s: F.concat_ws(":", s["kind"], s["votes"], s["features"]).isin(accepted))
+    return annotated.withColumn("spans", F.array_sort(F.concat("found.strict", likely))).drop("found")
 
 
 def find(docs: DataFrame) -> DataFrame:
@@ -174,17 +201,8 @@ def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind in angle brackets.
 
     Overlapping spans leave one mark, of the first. A null text stays null, and other columns stay as they are.
+    Each text is searched once; rows and their spans are stored until the classifier is trained.
     """
-    inner = docs.select(F.struct("*").alias("row"), "text")
-    marked = decide(annotate(inner), fit(annotate(docs.select("text"))))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(state: Column, span: Column) -> Column:
-        between = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        added = F.array_append(F.array_append(state["parts"], between), F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">")))
-        apart = span["start"] >= state["at"]
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(apart, added).otherwise(state["parts"]).alias("parts"))
-
-    rest = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text")))
-    clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, rest)).otherwise(F.col("text"))
-    return marked.select(F.col("row").withField("text", clean).alias("row")).select("row.*")
+    found = written(annotate(docs.select(F.struct("*").alias("row"), "text")).drop("text"), "personal")
+    clean = replaced(F.col("row.text"), F.col("spans"), lambda s: F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">")))
+    return decide(found, fit(found)).select(F.col("row").withField("text", clean).alias("row")).select("row.*")

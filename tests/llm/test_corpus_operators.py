@@ -148,7 +148,7 @@ def test_personal_data_is_found_and_replaced(spark):
 
 def test_widely_held_credentials_are_examples(spark):
     """The credentials are made up."""
-    shared, own = "token = 'abcdef123456'", "AKIA" + "Q" * 16
+    shared, own = "token = 'abcdef123456'", "AKIA" + "Q7RT2WX9" * 2
     rows = [(i, shared, f"s{i}") for i in range(3)] + [(3, f"{shared} {own} secret:short", None), (4, None, "s")]
     found = {r["doc_id"]: r for r in secrets.digests(secrets.scan(spark.createDataFrame(rows, "doc_id long, text string, source string"))).collect()}
     assert (found[0]["n_example"], found[3]["n_live"], found[3]["n_example"]) == (1, 1, 1)
@@ -156,6 +156,32 @@ def test_widely_held_credentials_are_examples(spark):
     assert found[4]["base_sha256"] == hashlib.sha256(b"").hexdigest()
 
 
+def test_repositories_and_looks_decide_about_credentials(spark):
+    """One owner's credential in many repositories is an example; one that looks typed is a placeholder. All are made up."""
+    texts = [(f"r{i}", "password=k3Jx9vQ2mT") for i in range(5)] + [("r1", "secret: changeme99"), ("r1", "secret: aaaaaaaaaa"), ("r1", "secret: 8fJq2LmZ0x")]
+    rows = spark.createDataFrame([(i, text, repository, "me") for i, (repository, text) in enumerate(texts)], "doc_id long, text string, repository string, owner string")
+    verdicts = lambda most: [r["spans"][0]["verdict"] for r in secrets.scan(rows, "repository", "owner", example_repositories=most).orderBy("doc_id").collect()]
+    assert verdicts(5) == ["example"] * 5 + ["placeholder", "placeholder", "live"]
+    assert verdicts(6) == ["live"] * 5 + ["placeholder", "placeholder", "live"]
+
+
+def test_spans_of_crowded_texts_equal_brute_force(spark):
+    """Server logs with thousands of addresses, made up for the test."""
+    rng = random.Random(6)
+    line = lambda: f"{rng.choice(['é', '😀', 'from', ''])} {'.'.join(str(rng.randint(0, 255)) for _ in range(4))} call 212-555-{rng.randint(1000, 9999)}\n"
+    texts = ["".join(line() for _ in range(n)) for n in (1, 63, 64, 65, 30_000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found, clean = ({r["doc_id"]: r[1] for r in df.collect()} for df in (personal.find(rows), personal.redact(rows)))
+    for i, text in enumerate(texts):
+        addresses = [(m.start(), m.end()) for m in re.finditer(r"\d+\.\d+\.\d+\.\d+", text)]
+        assert [(s["start"], s["end"]) for s in found[i] if s["kind"] == "ip"] == addresses
+        marked, at = [], 0
+        for s in found[i]:
+            marked.append(f"{text[at:s['start']]}<{s['kind'].upper()}>")
+            at = s["end"]
+        assert clean[i] == "".join(marked) + text[at:]
+
+
 def test_toxicity_separates_held_out_texts(spark):
     rng = random.Random(8)
     plain = lambda: " ".join(rng.choices(["stone", "river", "you", "cloud", "tree", "walk"], k=30))

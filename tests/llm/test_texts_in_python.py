@@ -65,6 +65,13 @@ def test_trees_learn_and_calibration_rises():
 
 
 def test_labelers_that_agree_are_believed():
-    chances = personal.classify({("phone", 7): 90, ("local_phone", 7): 50, ("local_phone", 0): 400, ("email", 3): 80})
-    assert chances["local_phone", 7] > 0.5 > chances["local_phone", 0]
-    assert personal.classify({})["account", 0] == 0.5
+    chances = personal.classify({("phone", 7, 0): 90, ("local_phone", 7, 0): 50, ("local_phone", 0, 0): 400, ("email", 3, 0): 80})
+    assert chances["local_phone", 7, 0] > 0.5 > chances["local_phone", 0, 0]
+    assert personal.classify({})["account", 0, 0] == 0.5
+
+
+def test_features_of_a_span_change_the_verdict():
+    introduced, numbered = 2, 4
+    seen = {("phone", 7, introduced): 300, ("local_phone", 7, introduced): 100, ("local_phone", 1, numbered): 100, ("local_phone", 3, 0): 5}
+    chances = personal.classify(seen)
+    assert chances["local_phone", 3, introduced] > 0.5 > chances["local_phone", 3, numbered]
