@@ -10,6 +10,9 @@ within the suffix's first 35. Equal beginnings have equal names. Where such a
 group is too large, the prefix grows to all 35 words, and the suffixes of a
 group are then equal as far as it matters and only have to be counted.
 
+Hashes only name groups. Suffixes are compared by their words, and in the large
+groups by a 128-bit digest of these.
+
 Groups whose run of words occurs once in the whole corpus are dropped before any
 text moves.
 """
@@ -60,14 +63,14 @@ def group_names(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray
     return smallest, runs
 
 
-def repeated_suffixes(name: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+def repeated_suffixes(suffixes: np.ndarray) -> np.ndarray:
     """Which suffixes lie below an internal node as deep as the rows of ``suffixes`` are wide.
 
     Suffixes are sorted, as the leaves of a suffix tree are. The words that two
     neighbours have in common give the depth of the node where they part.
     """
-    rows = np.ascontiguousarray(np.column_stack([name.astype(np.uint32), suffixes]))
-    order = np.argsort(rows.view(np.dtype((np.void, rows.shape[1] * 4))).ravel())
+    rows = np.ascontiguousarray(suffixes)
+    order = np.argsort(rows.view(np.dtype((np.void, rows.shape[1] * rows.itemsize))).ravel())
     same = (rows[order[1:]] == rows[order[:-1]]).all(axis=1)
     deep = np.zeros(len(rows), dtype=bool)
     deep[order[1:]] |= same
@@ -75,6 +78,24 @@ def repeated_suffixes(name: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return deep
 
 
+def repeated_spans(rows: pd.DataFrame, window: int) -> pd.DataFrame:
+    """Spans of ``window`` or more words whose windows repeat among stretches of text: ``doc_id``, ``start`` and ``words`` joined by spaces."""
+    sizes = rows["words"].map(lambda w: w.count(b" ") + 1).to_numpy()
+    numbers = pd.factorize(np.array(b" ".join(rows["words"]).split(b" "), dtype=object))[0].astype(np.uint32)
+    first_word = np.cumsum(sizes) - sizes
+    counts = sizes - window + 1
+    owner = np.repeat(np.arange(len(rows)), counts)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    suffixes = np.lib.stride_tricks.sliding_window_view(numbers, window)[first_word[owner] + place]
+    deep = np.flatnonzero(repeated_suffixes(suffixes))
+    if not len(deep):
+        return pd.DataFrame({"doc_id": [], "start": [], "end": []}).astype("int64")
+    first = np.flatnonzero(np.r_[True, np.diff(deep) != 1] | np.r_[True, np.diff(owner[deep]) != 0])
+    last = np.r_[first[1:], len(deep)] - 1
+    begin = rows["start"].to_numpy()[owner[deep]] + place[deep]
+    return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[owner[deep[first]]], "start": begin[first], "end": begin[last] + window})
+
+
 def stretches(places: np.ndarray, names: np.ndarray) -> list[tuple[int, int]]:
     """First and last of neighbouring places with one group name, at most ``STRETCH`` long."""
     if not len(places):
@@ -91,8 +112,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, crowded: int = CROWDED
 
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the remaining
     words joined by spaces. Runs are judged on the input. A null text has no
-    words, and texts shorter than the window lose none. Ids must be unique: rows
-    that share one count as separate texts but lose the passages found in any of them.
+    words, and texts shorter than the window lose none. Rows without an id are
+    searched like others. Ids must be unique: rows that share one count as
+    separate texts but lose the passages found in any of them.
     """
     return _without_repeats(docs, window, crowded, lambda kept: kept.decode(), "kept string")
 
@@ -103,7 +125,9 @@ def digests(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def _without_repeats(docs: DataFrame, window: int, crowded: int, finish, field: str) -> DataFrame:
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    own_id = F.col("doc_id").cast("long")
+    # Equal texts without an id may share a key, as they lose the same words.
+    texts = docs.select(F.coalesce(own_id, F.xxhash64("text")).alias("doc_id"), own_id.isNull().alias("unnamed"), "text")
     wanted = _suffix_groups(texts, window, crowded)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Both joins with texts name the same partitioning, so Spark moves the texts once and reads them twice.
@@ -115,7 +139,8 @@ def _without_repeats(docs: DataFrame, window: int, crowded: int, finish, field:
     by_doc = spans.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def make():
-        def work(key, text, starts, ends):
+        def work(key, unnamed, text, starts, ends):
+            key = None if unnamed else key
             words = (text or "").encode().split()
             if not starts:
                 return key, len(words), 0, finish(b" ".join(words))
@@ -128,7 +153,7 @@ def _without_repeats(docs: DataFrame, window: int, crowded: int, finish, field:
 
         return work
 
-    columns = [F.col(c) for c in ("doc_id", "text", "starts", "ends")]
+    columns = [F.col(c) for c in ("doc_id", "unnamed", "text", "starts", "ends")]
     return map_texts(placed.join(by_doc, "doc_id", "left"), columns, make, f"doc_id long, n_words long, n_removed long, {field}")
 
 
@@ -153,7 +178,7 @@ def _suffix_groups(texts: DataFrame, window: int, crowded: int) -> DataFrame:
     named = map_texts(texts, [F.col("doc_id"), F.col("text")], make, "doc_id long, names array<long>, counts array<long>")
     named = named.select("doc_id", F.explode(F.arrays_zip("names", "counts")).alias("g")).select("doc_id", F.col("g.names").alias("name"), F.col("g.counts").alias("n"))
     named = written(named, "suffix-names")
-    shared = named.groupBy("name").agg(F.sum("n").alias("all")).where(F.col("all") > 1)
+    shared = written(named.groupBy("name").agg(F.sum("n").alias("all")).where(F.col("all") > 1), "shared-names")
     kept = named.join(shared, "name")
     pick = lambda large: F.collect_list(F.when((F.col("all") > crowded) == F.lit(large), F.col("name")))
     n_small = F.sum(F.when(F.col("all") <= crowded, F.col("n")))
@@ -167,30 +192,15 @@ def _spans_in_trees(found: DataFrame, window: int, groups: int) -> DataFrame:
         for rows in batches:
             out = []
             for key, text, small in zip(rows["doc_id"], rows["text"], rows["small"], strict=True):
-                hashes = word_hashes(text.encode().split())
-                names, _ = group_names(hashes, window)
-                codes = (hashes >> np.uint64(32)).astype(np.uint32)
+                words = text.encode().split()
+                names, _ = group_names(word_hashes(words), window)
                 places = np.flatnonzero(np.isin(names, np.asarray(small, dtype=np.int64).view(np.uint64)))
-                out += [(int(names[a].view(np.int64)), key, a, codes[a : b + window].tobytes()) for a, b in stretches(places, names)]
+                out += [(int(names[a].view(np.int64)), key, a, b" ".join(words[a : b + window])) for a, b in stretches(places, names)]
             yield pd.DataFrame(out, columns=["name", "doc_id", "start", "words"])
 
     cuts = found.where(F.size("small") > 0).select("doc_id", "text", "small").mapInPandas(cut, "name long, doc_id long, start long, words binary")
 
-    def sort(rows: pd.DataFrame) -> pd.DataFrame:
-        codes = [np.frombuffer(w, dtype=np.uint32) for w in rows["words"]]
-        sizes = np.array([len(c) - window + 1 for c in codes])
-        suffixes = np.concatenate([np.lib.stride_tricks.sliding_window_view(c, window) for c in codes])
-        owner = np.repeat(np.arange(len(rows)), sizes)
-        place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        deep = np.flatnonzero(repeated_suffixes(rows["name"].to_numpy()[owner], suffixes))
-        if not len(deep):
-            return pd.DataFrame({"doc_id": [], "start": [], "end": []}).astype("int64")
-        first = np.flatnonzero(np.r_[True, np.diff(deep) != 1] | np.r_[True, np.diff(owner[deep]) != 0])
-        last = np.r_[first[1:], len(deep)] - 1
-        begin = rows["start"].to_numpy()[owner[deep]] + place[deep]
-        return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[owner[deep[first]]], "start": begin[first], "end": begin[last] + window})
-
-    return cuts.groupBy(F.pmod(F.xxhash64("name"), F.lit(groups)).alias("group")).applyInPandas(sort, "doc_id long, start long, end long")
+    return cuts.groupBy(F.pmod(F.xxhash64("name"), F.lit(groups)).alias("group")).applyInPandas(lambda rows: repeated_spans(rows, window), "doc_id long, start long, end long")
 
 
 def _spans_in_crowds(found: DataFrame, window: int) -> DataFrame:
@@ -198,15 +208,18 @@ def _spans_in_crowds(found: DataFrame, window: int) -> DataFrame:
 
     def make():
         def work(key, text, large):
-            hashes = word_hashes(text.encode().split())
-            names, _ = group_names(hashes, window)
-            places = np.flatnonzero(np.isin(names, np.asarray(large, dtype=np.int64).view(np.uint64)))
-            return key, places.tolist(), rolled(hashes, window)[places].view(np.int64).tolist()
+            words = text.encode().split()
+            names, _ = group_names(word_hashes(words), window)
+            places = np.flatnonzero(np.isin(names, np.asarray(large, dtype=np.int64).view(np.uint64))).tolist()
+            line = b" ".join(words)
+            begins = np.cumsum([0] + [len(w) + 1 for w in words]).tolist()
+            return key, places, [xxhash.xxh3_128_digest(line[begins[p] : begins[p + window] - 1]) for p in places]
 
         return work
 
     large = found.where(F.size("large") > 0)
-    suffixes = map_texts(large, [F.col("doc_id"), F.col("text"), F.col("large")], make, "doc_id long, start array<long>, prefix array<long>")
+    suffixes = map_texts(large, [F.col("doc_id"), F.col("text"), F.col("large")], make, "doc_id long, start array<long>, prefix array<binary>")
     suffixes = suffixes.select("doc_id", F.explode(F.arrays_zip("start", "prefix")).alias("s")).select("doc_id", "s.start", "s.prefix")
-    repeated = suffixes.groupBy("prefix").count().where("count > 1").select("prefix")
+    # Stored, so that Spark knows its size and can split a very frequent prefix when it joins.
+    repeated = written(suffixes.groupBy("prefix").count().where("count > 1").select("prefix"), "repeated-prefixes")
     return suffixes.join(repeated, "prefix").select("doc_id", "start", (F.col("start") + window).alias("end"))

@@ -68,5 +68,6 @@ def _arrow_schema(schema: str) -> pa.Schema:
     kinds = {
         "long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(), "boolean": pa.bool_(),
         "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "array<double>": pa.list_(pa.float64()),
+        "array<binary>": pa.list_(pa.binary()),
     }
     return pa.schema([(name, kinds[kind]) for name, kind in (f.split() for f in schema.split(", "))])

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -57,6 +58,20 @@ def test_repeated_passages_equal_brute_force(docs):
             assert (r["n_words"], r["n_removed"]) == (len(w), len(gone))
 
 
+def test_passages_of_texts_without_an_id_are_removed(spark):
+    passage = " ".join(f"w{i}" for i in range(40))
+    rows = [(None, f"one {passage}"), (None, f"one {passage}"), (7, f"{passage} seven"), (None, None), (8, passage.replace("w20", "x"))]
+    found = substrings.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    key = lambda r: (str(r[0]), r[1])
+    assert sorted(((r["doc_id"], r["kept"]) for r in found), key=key) == sorted([(None, ""), (None, ""), (7, "seven"), (None, ""), (8, rows[4][1])], key=key)
+
+
+def test_stretches_with_one_group_name_are_compared_by_their_words():
+    stretches = [(1, 5, b"a b c d e"), (2, 0, b"x b c d y"), (3, 9, b"a b c")]
+    found = substrings.repeated_spans(pd.DataFrame(stretches, columns=["doc_id", "start", "words"]), 3)
+    assert sorted(found.itertuples(index=False, name=None)) == [(1, 5, 9), (2, 1, 4), (3, 9, 12)]
+
+
 def test_suffixes_are_sorted_in_more_groups_where_more_runs_repeat(docs, monkeypatch):
     dealt = lambda: int(re.search(r"pmod\(xxhash64\(name[^)]*\), (?:cast\()?(\d+)", substrings.remove_repeats(docs)._jdf.queryExecution().toString())[1])
     usual = dealt()
