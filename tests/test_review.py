@@ -11,6 +11,7 @@ import pytest
 
 from compare import assert_same_rows
 from conftest import data_dir, duck
+from refinery.operators import dependencies
 from refinery.operators.dependencies import column_dependencies
 from refinery.operators.groups import connected_groups, similar_sets
 from refinery.operators.stats import correlations, merge_moments, moments_to_correlations, pair_moments
@@ -70,6 +71,29 @@ def test_dependencies_match_a_full_search(spark, tolerance):
     assert_same_rows(found.collect(), plain_dependencies(rows, names, tolerance))
 
 
+def test_one_shuffle_serves_all_sets_with_a_column_of_many_values(spark):
+    rng = random.Random(7)
+    rows = sorted({(i // 3, rng.randint(0, 3), rng.randint(0, 2), rng.randint(0, 1)) for i in range(300)})
+    names = ["a", "b", "c", "d"]
+    found = dependencies._dealt(spark.createDataFrame(rows, "a int, b int, c int, d int"), len(rows), "a", names[1:])
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    exceptions = {(frozenset(r["columns"]), r["dependent"]): r["exceptions"] for r in found.collect()}
+    expected = {}
+    for own, c in ((own, c) for n in range(3) for own in combinations(range(1, 4), n) for c in {1, 2, 3} - set(own)):
+        groups = defaultdict(Counter)
+        for r in rows:
+            groups[r[0], *[r[i] for i in own]][r[c]] += 1
+        if out := len(rows) - sum(max(g.values()) for g in groups.values()):
+            expected[frozenset(names[i] for i in (0, *own)), names[c]] = out
+    assert exceptions == expected and len(expected) > 5
+
+
+def test_a_key_beside_a_column_of_one_value(spark):
+    rows = [(i, 1) for i in range(100)]
+    found = column_dependencies(spark.createDataFrame(rows, "a int, b int"))
+    assert [tuple(r) for r in found.collect()] == [("", "b", 0)]
+
+
 def test_a_table_without_rows_has_no_dependencies(spark):
     assert column_dependencies(spark.createDataFrame([], "a int, b int")).collect() == []
 
