@@ -168,10 +168,10 @@ def write_documents(
     ``format="mongodb"`` uses the MongoDB Spark connector (10.x option names),
     which must be on the classpath. ``format="json"`` is a file-backed document
     store: ``<uri>/<database>/<collection>`` holds one JSON document per line,
-    with NULL fields left out.
+    with NULL fields left out, in gzip files, as every document repeats all field names.
     """
     if format == "json":
-        df.write.mode("overwrite").json(f"{uri.rstrip('/')}/{database}/{collection}")
+        df.write.mode("overwrite").option("compression", "gzip").json(f"{uri.rstrip('/')}/{database}/{collection}")
         return
     writer = df.write.format(format).mode("overwrite")
     writer = writer.option("connection.uri", uri).option("database", database).option("collection", collection)

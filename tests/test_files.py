@@ -184,3 +184,11 @@ def test_csv_files_are_split_unless_a_value_holds_a_line_break(spark, scratch, b
 def test_csv_values_of_spaces_alone_survive_in_one_column(spark, scratch):
     write_csv(spark.createDataFrame([("  ",), ("a",)], "title string"), scratch)
     assert sorted(r.title for r in read_csv(spark, scratch).collect()) == ["  ", "a"]
+
+
+def test_documents_repeat_field_names_at_little_cost(spark, scratch):
+    rows = spark.range(5000, numPartitions=1).selectExpr("concat('tt', id) AS tconst", "'movie' AS titleType", "id % 90 AS runtimeMinutes")
+    write_documents(rows, scratch, "db", "titles", format="json")
+    folder = os.path.join(scratch, "db", "titles")
+    assert sum(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder)) < 100_000  # over 250,000 as plain text
+    assert_same_rows(read_documents(spark, scratch, "db", "titles", rows.schema, format="json").collect(), rows.collect())
