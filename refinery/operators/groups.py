@@ -55,7 +55,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
     ``links`` has two columns of nodes. In each round a node takes the smallest group
     known to its neighbours, and then the group of that group's own node, so that
     rounds grow with the logarithm of a group's size. A node of very many links is
-    reduced by partial minima, never gathered in one task.
+    reduced by partial minima, never gathered in one task. Groups grow with the
+    table and are joined in every round, so they are shuffled and never sent through the driver.
     """
     a, b = links.columns
     both = links.select(F.col(a).alias("node"), F.col(b).alias("other")).where("node != other")
@@ -63,10 +64,10 @@ def connected_groups(links: DataFrame) -> DataFrame:
     groups = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("group")), "groups")
     while True:
         known = groups.select(F.col("node").alias("other"), F.col("group").alias("near"))
-        near = both.join(known, "other").groupBy("node").agg(F.min("near").alias("near"))
-        nearer = stored(groups.join(near, "node").select("node", "group", F.least("group", "near").alias("next")), "groups")
+        near = both.join(known.hint("merge"), "other").groupBy("node").agg(F.min("near").alias("near"))
+        nearer = stored(groups.join(near.hint("merge"), "node").select("node", "group", F.least("group", "near").alias("next")), "groups")
         jump = nearer.select(F.col("node").alias("next"), F.col("next").alias("far"))
-        changed = nearer.join(jump, "next").select("node", F.least("next", "far").alias("group"), (F.least("next", "far") != F.col("group")).alias("moved"))
+        changed = nearer.join(jump.hint("merge"), "next").select("node", F.least("next", "far").alias("group"), (F.least("next", "far") != F.col("group")).alias("moved"))
         changed = stored(changed, "groups")
         groups = changed.drop("moved")
         if changed.where("moved").isEmpty():

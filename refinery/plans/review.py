@@ -50,10 +50,10 @@ def same_titles(titles: DataFrame) -> DataFrame:
     rows = rows.where(F.col(KEY).isNotNull() & F.col("startYear").isNotNull() & (F.col("type") != EPISODE) & (F.size("words") > 0))
     rows = stored(rows.distinct(), "title-words")
     sets = stored(rows.groupBy(*group).agg(F.min(KEY).alias("name")), "title-word-sets")
-    equal = rows.join(sets, group).select(KEY, "name").where(F.col(KEY) != F.col("name"))
+    equal = rows.join(sets.hint("merge"), group).select(KEY, "name").where(F.col(KEY) != F.col("name"))
     found = connected_groups(equal.union(similar_sets(sets, group[:2], "words", "name")))
     sizes = stored(found.groupBy("group").agg(F.count(F.lit(1)).alias("titles")), "group-sizes")
-    return found.join(sizes, "group").select(F.col("node").alias(KEY), F.col("group").alias("group_key"), "titles")
+    return found.join(sizes.hint("merge"), "group").select(F.col("node").alias(KEY), F.col("group").alias("group_key"), "titles")
 
 
 def sample_per_group(df: DataFrame, group: str, key: str, size: int) -> DataFrame:

@@ -43,6 +43,14 @@ def test_groups_of_chains_stars_and_loops(spark):
     assert connected_groups(spark.createDataFrame([], "a string, b string")).collect() == []
 
 
+def test_groups_are_not_sent_through_the_driver(spark):
+    title = lambda key: (key, "movie", "The Long Road", "The Long Road", 0, 2000, None, 90, "Drama")
+    titles = spark.createDataFrame([title("tt1"), title("tt2")], "tconst string, titleType string, primaryTitle string, originalTitle string, isAdult int, startYear int, endYear int, runtimeMinutes int, genres string")
+    found = review.same_titles(titles)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in found.collect()) == [("tt1", "tt1", 2), ("tt2", "tt1", 2)]
+
+
 def plain_dependencies(rows, names, tolerance):
     found = []
     for size in range(len(names)):
