@@ -59,7 +59,7 @@ def test_trees_learn_and_calibration_rises():
     rng = np.random.default_rng(3)
     x = rng.normal(size=(900, 11))
     y = (x[:, 1] + x[:, 4] > 0.5).astype(float)
-    model = toxicity.boost(x, y, {})
+    model = toxicity.boost(x, y, np.ones(900), np.arange(900) % 3 == 0, {})
     assert ((model.score(x) >= 0.5) == y).mean() > 0.9
     assert (np.diff(model.curve_y) >= 0).all() and 0 < model.curve_y.min() and model.curve_y.max() < 1
 
