@@ -60,9 +60,13 @@ def new_titles(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Delivered silver rows that equal no stored row in all columns, each once; NULL equals NULL.
 
     Only stored rows of delivered keys are compared, so a small delivery
-    doesn't shuffle the stored table.
+    doesn't shuffle the stored table. Both sides meet in one grouping, so the
+    delivery is shuffled once.
     """
-    return delivered.subtract(_named_by(stored, delivered).select(*delivered.columns))
+    columns = delivered.columns
+    known = _named_by(stored, delivered).select(*columns, F.lit(True).alias("_stored"))
+    rows = delivered.withColumn("_stored", F.lit(False)).unionByName(known)
+    return rows.groupBy(*columns).agg(F.max("_stored").alias("_stored")).where(~F.col("_stored")).select(*columns)
 
 
 def merge_titles(bronze: DataFrame, root: str) -> DataFrame:

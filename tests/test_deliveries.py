@@ -84,3 +84,10 @@ def test_an_unknown_silver_format_is_an_error(spark):
     config = replace(default_config(spark, os.path.join(data_dir(), "sf0.001")), silver_format="orc")
     with pytest.raises(ValueError):
         silver_job(spark, config)
+
+
+def test_a_delivery_is_shuffled_once_to_find_its_new_rows(spark):
+    rows = to_silver_titles(frame(spark, TITLES, TITLE_TYPES), 3), to_silver_titles(frame(spark, DELIVERED, TITLE_TYPES), 3)
+    found = deliveries.new_titles(*rows)
+    assert "LeftAnti" not in found._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(found.collect(), rows[1].subtract(rows[0]).collect())
