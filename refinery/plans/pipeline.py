@@ -111,7 +111,7 @@ def read_bronze(spark: SparkSession, path: str, fmt: str, text_schema) -> DataFr
 def silver_to_gold(
     titles: DataFrame, ratings: DataFrame, gold_path: str, reports_root: str, hot_keys: int = 0
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Join silver tables into gold, write gold as Parquet and headered CSV, and write the reports.
+    """Join silver tables into gold, write gold as Parquet and headered CSV (gzip), and write the reports.
 
     The join runs once, for the Parquet write to ``<gold_path>_table``: its row
     count and the correlation sums are observed on the rows as they are written.
@@ -127,8 +127,8 @@ def silver_to_gold(
     gold = to_gold(titles, ratings, hot_keys=hot_keys)
 
     def write_gold() -> dict[str, DataFrame]:
-        gold.observe(observation, *gold_observations()).write.mode("overwrite").parquet(table)
-        write_csv(spark.read.parquet(table), gold_path)
+        write_parquet(gold.observe(observation, *gold_observations()), *table.rsplit("/", 1))
+        write_csv(spark.read.parquet(table), gold_path, compression="gzip")
         return gold_observed_reports(spark, observation.get, titles.count())
 
     # Reports over silver do not wait for gold: they run beside its write.

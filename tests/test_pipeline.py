@@ -106,3 +106,11 @@ def test_tsv_bronze(spark, scratch):
     rows = result.gold.collect()
     assert len(rows) == 1 and rows[0].primaryTitle == '"Quoted' and rows[0].runtimeMinutes == 12
     assert result.silver_titles.columns[-2:] == ["genre_1", "genre_2"]
+
+
+def test_written_tables_are_compressed(finished):
+    _, config, _ = finished
+    folders = {f"{config.silver_root}/titles": ".zstd.parquet", f"{config.gold_path}_table": ".zstd.parquet", config.gold_path: ".csv.gz"}
+    for folder, ending in folders.items():
+        names = [n for n in os.listdir(folder.removeprefix("file:")) if n.startswith("part-")]
+        assert names and all(n.endswith(ending) for n in names), names
